@@ -27,8 +27,8 @@ def archive_month(key: Column) -> Column:
     Year 0000 and months outside 01-12 are not months.
     """
     token = month_token(key)
-    year = F.substring(token, 1, 4).cast("int")
-    month = F.substring(token, 5, 2).cast("int")
+    year = F.substring(token, 1, 4).try_cast("int")
+    month = F.substring(token, 5, 2).try_cast("int")
     valid = (F.length(token) == 6) & (year >= 1) & month.between(1, 12)
     return F.when(valid, F.make_date(year, month, F.lit(1)))
 
