@@ -68,25 +68,17 @@ def rolling_archives(objects: DataFrame, months: int = 12) -> DataFrame:
     return manifest.crossJoin(F.broadcast(cutoff)).where(F.col("month") >= F.col("cutoff"))
 
 
-def _window_rows(objects: DataFrame, months: int) -> list:
+def window_rows(objects: DataFrame, months: int = 12) -> list:
+    """The in-window archives as (key, month, city) rows; one row per archive of the listing."""
     return rolling_archives(objects, months).select("key", "month", "city").collect()
 
 
-def members_in_window(
-    spark: SparkSession,
-    objects: DataFrame,
-    members: DataFrame,
-    months: int = 12,
-) -> DataFrame:
-    """CSV members of in-window archives, with archive month (TIMESTAMP_NTZ) and city.
+def members_of_archives(spark: SparkSession, members: DataFrame, archive_rows: list) -> DataFrame:
+    """CSV members of the given archives, with month (TIMESTAMP_NTZ) and city.
 
-    The window's archive list comes from the bucket listing (a few archives
-    per month and city), so it is collected and pushed into the member scan
-    as an IN filter: Parquet row groups of other archives are skipped and
-    their content is never decoded. The returned frame still carries
-    ``content`` when ``members`` does, for the decoders downstream.
+    The archive keys are pushed into the member scan as an IN filter, so
+    Parquet row groups of other archives are skipped.
     """
-    rows = _window_rows(objects, months)
     schema = T.StructType(
         [
             T.StructField("object_key", T.StringType()),
@@ -94,12 +86,28 @@ def members_in_window(
             T.StructField("city", T.StringType()),
         ]
     )
-    window = spark.createDataFrame([(r.key, r.month, r.city) for r in rows], schema)
+    chosen = spark.createDataFrame([(r["key"], r["month"], r["city"]) for r in archive_rows], schema)
     selected = members.where(is_csv_member(F.col("member_name")))
-    if len(rows) <= MAX_PUSHED_KEYS:
-        selected = selected.where(F.col("object_key").isin([r.key for r in rows]))
-        window = F.broadcast(window)
-    return selected.join(window, "object_key").withColumn("month", F.col("month").cast("timestamp_ntz"))
+    if len(archive_rows) <= MAX_PUSHED_KEYS:
+        selected = selected.where(F.col("object_key").isin([r["key"] for r in archive_rows]))
+        chosen = F.broadcast(chosen)
+    return selected.join(chosen, "object_key").withColumn("month", F.col("month").cast("timestamp_ntz"))
+
+
+def members_in_window(
+    spark: SparkSession,
+    objects: DataFrame,
+    members: DataFrame,
+    months: int = 12,
+) -> DataFrame:
+    """CSV members of in-window archives, with archive month (TIMESTAMP_NTZ) and city.
+
+    The window's archive list comes from the bucket listing (a few archives
+    per month and city), so it is collected and pushed into the member scan:
+    archives outside the window are never read. The returned frame still
+    carries ``content`` when ``members`` does, for the decoders downstream.
+    """
+    return members_of_archives(spark, members, window_rows(objects, months))
 
 
 def archive_members(spark: SparkSession, objects: DataFrame, members: DataFrame, months: int = 12) -> DataFrame:

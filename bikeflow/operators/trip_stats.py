@@ -306,3 +306,10 @@ SELECT rider_type, CASE
        count(*) AS trips
 FROM staged GROUP BY ALL"""
 )
+
+DAILY_TRIPS_BY_CITY_SQL = (
+    _H
+    + """
+SELECT city, CAST(started_at AS DATE) AS date_day, count(*) AS trips
+FROM staged WHERE started_at IS NOT NULL GROUP BY ALL"""
+)

@@ -108,3 +108,16 @@ def decoded_window_members(spark: SparkSession, base: str) -> DataFrame:
     """Every in-window CSV member decoded, each record with its member and position."""
     objects, members = tables.bucket_objects(spark, base), tables.zip_members(spark, base)
     return decode_members(archives.members_in_window(spark, objects, members), ISO_8859_1)
+
+
+def history_load_with_restart(spark: SparkSession, base: str) -> DataFrame:
+    """Load the rolling history, stop after the first committed archive, then restart to the end.
+
+    The returned table equals what one uninterrupted load gives.
+    """
+    from bikeflow.plans.member_loads import resume_history_load
+
+    warehouse = _warehouse(spark)
+    objects, members = tables.bucket_objects(spark, base), tables.zip_members(spark, base)
+    resume_history_load(warehouse, HISTORY_TABLE, objects, members, stop_after=1)
+    return resume_history_load(warehouse, HISTORY_TABLE, objects, members)

@@ -48,19 +48,43 @@ class Warehouse:
             writer.saveAsTable(name)
         else:
             writer.option("path", self.location(name)).saveAsTable(name)
-        return self.spark.table(name)
+        return self.stored(name)
+
+    def stored(self, name: str) -> DataFrame:
+        """The rows of a table written here, read from its location with its declared schema.
+
+        Unlike a lookup by name, the result keeps reading these files even if
+        the catalog name is later pointed elsewhere.
+        """
+        schema = self.spark.table(name).schema
+        location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+        path = location["data_type"] if location else self.location(name)
+        return self.spark.read.schema(schema).parquet(path)
 
     def register(self, name: str, path: str) -> DataFrame:
         """Expose existing Parquet data at ``path`` as catalog table ``name`` without copying it."""
         schema = name.split(".", 1)[0]
         self.ensure_schema(schema)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.drop_external_table(name)
+        if self.exists(name):
+            self.spark.sql(f"DROP VIEW {name}")
         self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
         return self.spark.table(name)
 
+    def drop_external_table(self, name: str) -> None:
+        """Forget an external table of this name (its files stay); refuse to touch a managed one."""
+        if not self.exists(name):
+            return
+        kind = self.spark.catalog.getTable(name).tableType
+        if kind == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {name}")
+        elif kind != "VIEW":
+            raise ValueError(f"{name} is a {kind} table; not replacing it with a view")
+
     def publish_view(self, name: str, select_sql: str) -> DataFrame:
         """Create or replace a catalog view; it stores no data and runs when read."""
         schema = name.split(".", 1)[0]
         self.ensure_schema(schema)
+        self.drop_external_table(name)
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select_sql}")
         return self.spark.table(name)
