@@ -35,7 +35,7 @@ def merge_month_into_dimension(warehouse: Warehouse, raw: DataFrame, month, vers
     """
     batch = raw.where(F.col("month") == F.lit(month).cast("timestamp_ntz"))
     delta = station_history.dimension_state(stations.station_appearances(stage_history(batch), carry=()))
-    if warehouse.exists(STATE_TABLE):
+    if warehouse.owns(STATE_TABLE):
         merged = station_history.merge_dimension_state(warehouse.spark.table(STATE_TABLE), delta)
     else:
         merged = delta

@@ -33,6 +33,17 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(name)
 
+    def table_location(self, name: str) -> str | None:
+        if not self.exists(name):
+            return None
+        found = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+        return found["data_type"] if found else None
+
+    def owns(self, name: str) -> bool:
+        """Whether catalog table ``name`` exists and stores its data under this warehouse's root."""
+        location = self.table_location(name)
+        return location is not None and location.rstrip("/").startswith(self.location(name).rstrip("/"))
+
     def write(self, df: DataFrame, name: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` as table ``schema.table`` and return the stored table.
 
@@ -44,7 +55,7 @@ class Warehouse:
         writer = df.write.mode(mode).format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        if mode == "append" and self.exists(name):
+        if mode == "append" and self.owns(name):
             writer.saveAsTable(name)
         else:
             writer.option("path", self.location(name)).saveAsTable(name)
@@ -57,8 +68,7 @@ class Warehouse:
         the catalog name is later pointed elsewhere.
         """
         schema = self.spark.table(name).schema
-        location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
-        path = location["data_type"] if location else self.location(name)
+        path = self.table_location(name) or self.location(name)
         return self.spark.read.schema(schema).parquet(path)
 
     def register(self, name: str, path: str) -> DataFrame:
