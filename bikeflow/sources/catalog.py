@@ -9,6 +9,7 @@ partial files in the table.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,11 @@ STAGING = "staging"
 MARTS = "marts"
 
 
+def _plain(path: str) -> str:
+    """A local path and its ``file:`` URI compare equal."""
+    return re.sub(r"^file:/*", "/", path).rstrip("/")
+
+
 @dataclass(frozen=True)
 class Warehouse:
     spark: SparkSession
@@ -42,7 +48,7 @@ class Warehouse:
     def owns(self, name: str) -> bool:
         """Whether catalog table ``name`` exists and stores its data under this warehouse's root."""
         location = self.table_location(name)
-        return location is not None and location.rstrip("/").startswith(self.location(name).rstrip("/"))
+        return location is not None and _plain(location).startswith(_plain(self.location(name)))
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` as table ``schema.table`` and return the stored table.
