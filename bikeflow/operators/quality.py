@@ -67,9 +67,22 @@ def _rows(model: str, failures: list[tuple[str, str, F.Column]], df: DataFrame)
     return counted.select(stacked)
 
 
-def _unique_row(model: str, column: str, df: DataFrame) -> DataFrame:
-    repeated = check_unique(df.select(column), column)
-    return _rows(model, [(column, UNIQUE, F.count(F.lit(1)))], repeated)
+def _key_rows(model: str, column: str, df: DataFrame) -> DataFrame:
+    """Unique and not-null checks of a key from one grouped count.
+
+    The null group of the count gives the not-null failures, so the model
+    is computed and scanned once for both checks.
+    """
+    per_value = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    key = F.col(column)
+    return _rows(
+        model,
+        [
+            (column, UNIQUE, F.count_if(key.isNotNull() & (F.col("_n") > 1))),
+            (column, NOT_NULL, F.coalesce(F.sum(F.when(key.isNull(), F.col("_n"))), F.lit(0))),
+        ],
+        per_value,
+    )
 
 
 def _null_count(column: str) -> F.Column:
@@ -85,7 +98,6 @@ def quality_report(staged_trips: DataFrame, station_dimension: DataFrame, calend
     trips_counts = _rows(
         "staged_trips",
         [
-            ("ride_id", NOT_NULL, _null_count("ride_id")),
             ("started_at", NOT_NULL, _null_count("started_at")),
             ("ended_at", NOT_NULL, _null_count("ended_at")),
             ("source_period", NOT_NULL, _null_count("source_period")),
@@ -95,12 +107,10 @@ def quality_report(staged_trips: DataFrame, station_dimension: DataFrame, calend
         staged_trips,
     )
     parts = [
-        _unique_row("staged_trips", "ride_id", staged_trips),
+        _key_rows("staged_trips", "ride_id", staged_trips.select("ride_id")),
         trips_counts,
-        _unique_row("station_dimension", "station_id", station_dimension),
-        _rows("station_dimension", [("station_id", NOT_NULL, _null_count("station_id"))], station_dimension),
-        _unique_row("calendar_dimension", "date_day", calendar),
-        _rows("calendar_dimension", [("date_day", NOT_NULL, _null_count("date_day"))], calendar),
+        _key_rows("station_dimension", "station_id", station_dimension),
+        _key_rows("calendar_dimension", "date_day", calendar),
     ]
     report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("passed", F.col("failures") == 0)

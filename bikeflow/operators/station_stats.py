@@ -79,16 +79,19 @@ def busiest_stations_by_month(raw: DataFrame, k: int = 5) -> DataFrame:
 
 
 def station_rank_changes(raw: DataFrame) -> DataFrame:
-    """Each station's popularity rank in its city per month, beside last month's rank."""
+    """Each station's popularity rank in its city per month, beside last month's rank.
+
+    Both windows run on the monthly aggregate: ranks within (month, city),
+    then the previous row of the same station and city, which counts only
+    when it is the previous calendar month.
+    """
     ranked = monthly_appearances(raw, ("month", "city")).withColumn(
         "rank", F.rank().over(Window.partitionBy("month", "city").orderBy(F.desc("appearances")))
     )
-    previous = ranked.select(
-        F.add_months(F.col("month"), 1).cast("timestamp_ntz").alias("month"), "city", "station_id", F.col("rank").alias("prev_rank")
-    )
-    return ranked.join(previous, ["month", "city", "station_id"], "left").select(
-        "month", "city", "station_id", "appearances", "rank", "prev_rank"
-    )
+    history = Window.partitionBy("city", "station_id").orderBy("month")
+    previous_month = F.lag("month").over(history)
+    prev_rank = F.when(previous_month == F.add_months(F.col("month"), -1).cast("timestamp_ntz"), F.lag("rank").over(history))
+    return ranked.select("month", "city", "station_id", "appearances", "rank", prev_rank.alias("prev_rank"))
 
 
 def rolling_28_day_starts(staged: DataFrame, days: int = 28) -> DataFrame:
