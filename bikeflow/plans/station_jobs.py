@@ -33,7 +33,8 @@ def merge_month_into_dimension(warehouse: Warehouse, raw: DataFrame, month, vers
     The merged state is written as a new version and the catalog table is
     pointed at it, so readers always see a complete state.
     """
-    batch = raw.where(F.col("month") == F.lit(month).cast("timestamp_ntz"))
+    # Text keeps the wall-clock month; a datetime literal would pass through the session zone.
+    batch = raw.where(F.col("month") == F.lit(str(month)).cast("timestamp_ntz"))
     delta = station_history.dimension_state(stations.station_appearances(stage_history(batch), carry=()))
     if warehouse.owns(STATE_TABLE):
         merged = station_history.merge_dimension_state(warehouse.spark.table(STATE_TABLE), delta)

@@ -104,3 +104,17 @@ def test_merge_order_does_not_matter(spark, small_dir, tmp_path):
     backward = upsert_by_month(Warehouse(spark, str(tmp_path / "bwd")), raw, list(reversed(months)))
     full = stations.station_dimension(stations.station_appearances(stage_history(raw)))
     assert sorted(forward.collect()) == sorted(full.collect()) == sorted(backward.collect())
+
+
+def test_merge_by_month_ignores_session_time_zone(spark, small_dir, tmp_path):
+    from bikeflow.plans.station_jobs import upsert_by_month
+    from bikeflow.sources.catalog import Warehouse
+
+    raw = tables.raw_trips(spark, small_dir)
+    full = sorted(stations.station_dimension(stations.station_appearances(stage_history(raw))).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        merged = sorted(upsert_by_month(Warehouse(spark, str(tmp_path / "ny")), raw).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert merged == full
