@@ -121,3 +121,29 @@ def history_load_with_restart(spark: SparkSession, base: str) -> DataFrame:
     objects, members = tables.bucket_objects(spark, base), tables.zip_members(spark, base)
     resume_history_load(warehouse, HISTORY_TABLE, objects, members, stop_after=1)
     return resume_history_load(warehouse, HISTORY_TABLE, objects, members)
+
+
+def archive_members_from_storage(spark: SparkSession, listing: DataFrame, archive_rows: list) -> DataFrame:
+    """Member rows (with content) of the given archives, read from their ZIP files."""
+    from bikeflow.sources.zip_archives import list_members, read_members
+
+    keys = [r["key"] for r in archive_rows]
+    chosen = listing.where(F.col("key").isin(keys))
+    members = list_members(chosen).where(F.col("member_name").endswith(".csv") & ~F.col("member_name").startswith("__MACOSX"))
+    return read_members(members)
+
+
+def load_history_from_storage(warehouse: Warehouse, root: str, mode: str = "errorifexists", months: int = 12, table: str = HISTORY_TABLE) -> DataFrame:
+    """Load the rolling window straight from the ZIP archives under ``root``.
+
+    Archives outside the window are never opened: the window is chosen from
+    the listing, and only its archives' directories and CSV members are read.
+    """
+    from bikeflow.sources.zip_archives import list_archives
+
+    spark = warehouse.spark
+    listing = list_archives(spark, root)
+    rows = archives.window_rows(listing, months)
+    members = archive_members_from_storage(spark, listing, rows)
+    trips = member_trip_rows(archives.members_of_archives(spark, members, rows), ISO_8859_1)
+    return warehouse.write(trips, table, mode=mode, partition_by=("month", "city")).select(*RAW_HISTORY.fieldNames())

@@ -68,7 +68,9 @@ def _appearances(spark, rows):
 def test_name_history_runs_across_days(spark):
     import datetime as dt
 
-    t = lambda d, h: dt.datetime(2026, 1, d, h)
+    def t(day, hour):
+        return dt.datetime(2026, 1, day, hour)
+
     rows = [
         ("A", "Old", t(1, 8), "start"), ("A", "Old", t(1, 9), "end"), ("A", "New", t(2, 8), "start"),
         ("A", "New", t(3, 8), "start"), ("A", "Old", t(3, 9), "end"), ("A", "Old ", t(3, 9), "start"),

@@ -36,7 +36,10 @@ def _run_in_two_arrivals(spark, raw_arrow, tmp_path, start):
     folder, table, checkpoint = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
     half = raw_arrow.num_rows // 2
     _arrive(raw_arrow.slice(0, half), folder, 2)
-    stream = lambda: trip_streams.table_stream(spark, folder, RAW_HISTORY, "*.parquet", max_files_per_trigger=1)
+
+    def stream():
+        return trip_streams.table_stream(spark, folder, RAW_HISTORY, "*.parquet", max_files_per_trigger=1)
+
     trip_streams.drain(start(stream(), table, checkpoint))
     _arrive(raw_arrow.slice(half), folder, 2, first_part=2)
     trip_streams.drain(start(stream(), table, checkpoint))
