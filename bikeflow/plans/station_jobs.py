@@ -23,7 +23,6 @@ def station_name_versions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stations_linked_by_name(spark: SparkSession, base: str) -> DataFrame:
-    work_root(spark)  # identity groups checkpoint every round
     return station_history.station_identity_groups(_appearances(spark, base))
 
 

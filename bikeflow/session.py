@@ -62,3 +62,20 @@ def work_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the work root for one run of a job."""
     return f"{work_root(spark)}/bikeflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Write ``df`` to the work folder's checkpoint and return a frame reading it back.
+
+    The frame is persisted while the checkpoint is written so it is computed
+    once, then released; the result keeps ``df``'s partitioning, so later
+    joins and windows on the same keys do not shuffle it again.
+    """
+    from pyspark import StorageLevel
+
+    work_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
