@@ -120,3 +120,18 @@ def test_merge_by_month_ignores_session_time_zone(spark, small_dir, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert merged == full
+
+
+def test_latest_per_key_matches_row_number(spark, small_dir):
+    from pyspark.sql import Window
+
+    from bikeflow.operators.latest import latest_per_key
+
+    raw = tables.raw_trips(spark, small_dir).where("start_station_id IS NOT NULL")
+    order = ["started_at", "ride_id", "ended_at", "end_station_id"]
+    got = latest_per_key(raw, ["start_station_id"], order, ["city"])
+    ranked = raw.withColumn(
+        "rn", F.row_number().over(Window.partitionBy("start_station_id").orderBy(*[F.col(c).desc_nulls_last() for c in order + ["city"]]))
+    )
+    expected = ranked.where("rn = 1").select("start_station_id", *order, "city")
+    assert sorted(got.collect()) == sorted(expected.collect())
