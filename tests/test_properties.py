@@ -135,3 +135,24 @@ def test_latest_per_key_matches_row_number(spark, small_dir):
     )
     expected = ranked.where("rn = 1").select("start_station_id", *order, "city")
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_dir):
+    from bikeflow.operators import station_stats
+
+    raw = tables.raw_trips(spark, small_dir)
+
+    def build(frame):
+        staged = stage_history(frame, keep=("month", "city"))
+        return (
+            sorted(stations.station_dimension(stations.station_appearances(staged)).collect()),
+            sorted(station_stats.station_rank_changes(frame).collect()),
+            sorted(trip_stats.cumulative_trips_by_day(staged).collect()),
+        )
+
+    baseline = build(raw)
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        assert build(raw.repartition(7)) == baseline
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
