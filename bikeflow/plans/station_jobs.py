@@ -41,7 +41,7 @@ def merge_month_into_dimension(warehouse: Warehouse, raw: DataFrame, month, vers
         merged = delta
     location = f"{warehouse.location(STATE_TABLE)}/v{version:06d}"
     merged.write.mode("errorifexists").parquet(location)
-    warehouse.register(STATE_TABLE, location)
+    warehouse.register(STATE_TABLE, location, merged.schema)
 
 
 def upsert_by_month(warehouse: Warehouse, raw: DataFrame, months: list | None = None) -> DataFrame:

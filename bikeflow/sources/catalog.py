@@ -77,14 +77,19 @@ class Warehouse:
         path = self.table_location(name) or self.location(name)
         return self.spark.read.schema(schema).parquet(path)
 
-    def register(self, name: str, path: str) -> DataFrame:
-        """Expose existing Parquet data at ``path`` as catalog table ``name`` without copying it."""
+    def register(self, name: str, path: str, columns=None) -> DataFrame:
+        """Expose existing Parquet data at ``path`` as catalog table ``name`` without copying it.
+
+        With ``columns`` (a StructType) the table is declared with it instead
+        of inferring it from the files.
+        """
         schema = name.split(".", 1)[0]
         self.ensure_schema(schema)
         self.drop_external_table(name)
         if self.exists(name):
             self.spark.sql(f"DROP VIEW {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        declared = f"({columns.toDDL()}) " if columns is not None else ""
+        self.spark.sql(f"CREATE TABLE {name} {declared}USING parquet LOCATION '{path}'")
         return self.spark.table(name)
 
     def drop_external_table(self, name: str) -> None:
