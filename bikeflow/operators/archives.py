@@ -61,11 +61,13 @@ def recent_archives(objects: DataFrame, k: int = 3, months: int = 12) -> DataFra
 
 
 def rolling_archives(objects: DataFrame, months: int = 12) -> DataFrame:
-    """Dated archives within ``months`` months of the newest month in any key."""
+    """Dated archives within ``months`` months of the newest month in any key.
+
+    The cutoff is one global value, computed as a scalar subquery.
+    """
     manifest = archive_manifest(objects)
-    cutoff = manifest.agg(window_cutoff(F.max("month"), months).alias("cutoff"))
-    # A global aggregate yields exactly one row, so broadcasting it is safe.
-    return manifest.crossJoin(F.broadcast(cutoff)).where(F.col("month") >= F.col("cutoff"))
+    cutoff = manifest.agg(window_cutoff(F.max("month"), months)).scalar()
+    return manifest.where(F.col("month") >= cutoff).withColumn("cutoff", cutoff)
 
 
 def window_rows(objects: DataFrame, months: int = 12) -> list:

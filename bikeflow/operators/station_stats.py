@@ -238,16 +238,12 @@ def heavy_start_stations(raw: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts per start station are aggregated map-side, so each task ships at
     most one row per station; the counts are therefore exact, not estimates.
-    The total is a one-row aggregate joined by broadcast.
+    The total is a scalar subquery.
     """
     starts = raw.where(F.col("start_station_id").isNotNull())
     per_station = starts.groupBy(F.col("start_station_id").alias("station_id")).agg(F.count(F.lit(1)).alias("starts_estimate"))
-    total = starts.agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        per_station.crossJoin(F.broadcast(total))
-        .where(F.col("starts_estimate") >= F.col("_n") * share)
-        .select("station_id", "starts_estimate")
-    )
+    total = starts.agg(F.count(F.lit(1))).scalar()
+    return per_station.where(F.col("starts_estimate") >= total * share)
 
 
 
