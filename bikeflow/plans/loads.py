@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bikeflow.functions.archive_keys import is_csv_member
 from bikeflow.operators import archives
+from bikeflow.plans.member_loads import resume_history_load
 from bikeflow.schemas import RAW_HISTORY, TRIP_COLUMNS
 from bikeflow.sources import tables
 from bikeflow.sources.catalog import RAW, Warehouse
 from bikeflow.sources.csv_members import ISO_8859_1, UTF_8, decode_members, member_trip_rows
+from bikeflow.sources.zip_archives import list_archives, list_members, read_members
 from bikeflow.session import fresh_path
 
 SNAPSHOT_TABLE = f"{RAW}.trips_snapshot"
@@ -115,8 +118,6 @@ def history_load_with_restart(spark: SparkSession, base: str) -> DataFrame:
 
     The returned table equals what one uninterrupted load gives.
     """
-    from bikeflow.plans.member_loads import resume_history_load
-
     warehouse = _warehouse(spark)
     objects, members = tables.bucket_objects(spark, base), tables.zip_members(spark, base)
     resume_history_load(warehouse, HISTORY_TABLE, objects, members, stop_after=1)
@@ -125,11 +126,9 @@ def history_load_with_restart(spark: SparkSession, base: str) -> DataFrame:
 
 def archive_members_from_storage(spark: SparkSession, listing: DataFrame, archive_rows: list) -> DataFrame:
     """Member rows (with content) of the given archives, read from their ZIP files."""
-    from bikeflow.sources.zip_archives import list_members, read_members
-
     keys = [r["key"] for r in archive_rows]
     chosen = listing.where(F.col("key").isin(keys))
-    members = list_members(chosen).where(F.col("member_name").endswith(".csv") & ~F.col("member_name").startswith("__MACOSX"))
+    members = list_members(chosen).where(is_csv_member(F.col("member_name")))
     return read_members(members)
 
 
@@ -139,8 +138,6 @@ def load_history_from_storage(warehouse: Warehouse, root: str, mode: str = "erro
     Archives outside the window are never opened: the window is chosen from
     the listing, and only its archives' directories and CSV members are read.
     """
-    from bikeflow.sources.zip_archives import list_archives
-
     spark = warehouse.spark
     listing = list_archives(spark, root)
     rows = archives.window_rows(listing, months)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bikeflow.operators import archives
+from bikeflow.schemas import TRIP_COLUMNS
 
 D = dt.date
 
@@ -58,7 +59,7 @@ def test_no_dated_key_gives_empty_window(objects):
 
 
 def test_schema_drift(spark):
-    layout = ",".join(f'"{c}"' for c in __import__("bikeflow.schemas", fromlist=["TRIP_COLUMNS"]).TRIP_COLUMNS)
+    layout = ",".join(f'"{c}"' for c in TRIP_COLUMNS)
     members = spark.createDataFrame(
         [
             ("a.zip", 0, "plain.csv", layout.encode() + b"\n"),
