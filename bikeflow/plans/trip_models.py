@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bikeflow.operators import stations
+from bikeflow.operators.calendar import calendar_for_trips
 from bikeflow.operators.staging import stage_history, stage_trips
 from bikeflow.sources import tables
 
@@ -43,3 +44,8 @@ def busiest_history_stations(spark: SparkSession, base: str) -> DataFrame:
         stations.station_latest(appearances), stations.station_usage(appearances)
     )
     return stations.busiest_stations(dimension, 10)
+
+
+def calendar_of_history(spark: SparkSession, base: str) -> DataFrame:
+    """The trailing daily calendar ending on the history's last day with a trip start."""
+    return calendar_for_trips(staged_history(spark, base))
