@@ -60,3 +60,9 @@ def upsert_by_month(warehouse: Warehouse, raw: DataFrame, months: list | None =
 def dimension_merged_by_month(spark: SparkSession, base: str) -> DataFrame:
     warehouse = Warehouse(spark, fresh_path(spark, "warehouse"))
     return upsert_by_month(warehouse, tables.raw_trips(spark, base))
+
+
+def dimension_at_each_month_end(spark: SparkSession, base: str) -> DataFrame:
+    """The station dimension as of the end of every archive month of the history."""
+    appearances = stations.station_appearances(stage_history(tables.raw_trips(spark, base), keep=("month",)), carry=("month",))
+    return station_history.dimension_by_month(appearances)

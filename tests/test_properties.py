@@ -156,3 +156,13 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
         assert build(raw.repartition(7)) == baseline
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_last_month_end_equals_the_full_dimension(spark, small_dir):
+    from bikeflow.plans.station_jobs import dimension_at_each_month_end
+
+    by_month = dimension_at_each_month_end(spark, small_dir)
+    last = by_month.agg(F.max("month")).first()[0]
+    final = by_month.where(F.col("month") == F.lit(str(last)).cast("timestamp_ntz")).drop("month")
+    full = stations.station_dimension(stations.station_appearances(stage_history(tables.raw_trips(spark, small_dir))))
+    assert sorted(final.collect()) == sorted(full.collect())
