@@ -40,21 +40,17 @@ def station_lifecycle(raw: DataFrame) -> DataFrame:
 
 
 def monthly_active_stations(raw: DataFrame) -> DataFrame:
-    """Distinct stations in use (either end) and distinct start stations per month and city."""
-    groups = raw.groupBy("month", "city").agg(F.count(F.lit(1)).alias("_rows"))
-    used = (
-        raw_endpoints(raw)
-        .where(F.col("station_id").isNotNull())
-        .groupBy("month", "city", "station_id")
-        .agg(F.max(F.col("role") == "start").alias("as_start"))
-        .groupBy("month", "city")
-        .agg(F.count(F.lit(1)).alias("active_stations"), F.count_if("as_start").alias("start_stations"))
-    )
-    return groups.join(used, ["month", "city"], "left").select(
-        "month",
-        "city",
-        F.coalesce("active_stations", F.lit(0)).alias("active_stations"),
-        F.coalesce("start_stations", F.lit(0)).alias("start_stations"),
+    """Distinct stations in use (either end) and distinct start stations per month and city.
+
+    Every raw row yields its two endpoints, null ids included, so each month
+    and city present keeps at least its null-id group and reports 0 when no
+    id was used; one scan and two aggregations.
+    """
+    per_station = raw_endpoints(raw).groupBy("month", "city", "station_id").agg(F.max(F.col("role") == "start").alias("as_start"))
+    used = F.col("station_id").isNotNull()
+    return per_station.groupBy("month", "city").agg(
+        F.count_if(used).alias("active_stations"),
+        F.count_if(used & F.col("as_start")).alias("start_stations"),
     )
 
 
