@@ -42,6 +42,7 @@ def strict_archive_month(key: Column) -> Column:
 
 
 def archive_city(key: Column) -> Column:
+    """City of an archive: 'Jersey City' for keys starting with the case-sensitive 'JC', else 'NYC'."""
     return F.when(key.startswith(JERSEY_CITY_PREFIX), F.lit(JERSEY_CITY)).otherwise(F.lit(NEW_YORK))
 
 

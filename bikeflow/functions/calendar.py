@@ -48,4 +48,5 @@ def calendar_columns(d: Column, as_of: Column) -> list[Column]:
 
 
 def is_weekend(d: Column) -> Column:
+    """Saturday or Sunday."""
     return F.dayofweek(d).isin(1, 7)

@@ -28,6 +28,7 @@ MAX_PUSHED_KEYS = 50_000
 
 
 def with_month_and_city(objects: DataFrame) -> DataFrame:
+    """Every listed object with the month and city its key encodes (month null when undated)."""
     return objects.select("key", "last_modified", archive_month(F.col("key")).alias("month"), archive_city(F.col("key")).alias("city"))
 
 
@@ -37,6 +38,7 @@ def archive_manifest(objects: DataFrame) -> DataFrame:
 
 
 def newest_first(objects: DataFrame) -> DataFrame:
+    """Objects ordered by modification time, newest first, ties by key."""
     return objects.orderBy(F.desc("last_modified"), F.asc("key"))
 
 

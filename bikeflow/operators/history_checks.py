@@ -117,6 +117,7 @@ def rejection_reason(raw: DataFrame) -> F.Column:
 
 
 def tag_rejections(raw: DataFrame) -> DataFrame:
+    """Raw rows with the first declared rule each breaks, in column ``reason`` (null when good)."""
     return raw.withColumn("reason", rejection_reason(raw))
 
 
@@ -126,6 +127,7 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
 
 
 def accepted_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows that break no declared rule."""
     return tag_rejections(raw).where(F.col("reason").isNull()).drop("reason")
 
 

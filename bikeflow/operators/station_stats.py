@@ -55,6 +55,7 @@ def monthly_active_stations(raw: DataFrame) -> DataFrame:
 
 
 def monthly_appearances(raw: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Appearances (start plus end, repeats included) per station and the ``by`` columns."""
     return (
         raw_endpoints(raw, by)
         .where(F.col("station_id").isNotNull())

@@ -118,6 +118,7 @@ def monthly_city_summary(raw: DataFrame) -> DataFrame:
 
 
 def trips_per_city_day(staged: DataFrame) -> DataFrame:
+    """Trips per city and wall-clock start date; rows without a start time are left out."""
     return _started(staged).groupBy("city", F.to_date("started_at").alias("date_day")).agg(F.count(F.lit(1)).alias("trips"))
 
 
@@ -181,6 +182,7 @@ def duration_quantiles(staged: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def duration_bucket(d: F.Column) -> F.Column:
+    """Label of a duration's histogram bucket, with 'negative' and 'missing'."""
     label = F.when(d.isNull(), "missing").when(d < 0, "negative")
     for name, upper in DURATION_BUCKETS:
         label = label.when(d < upper, name)

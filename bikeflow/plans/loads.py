@@ -50,6 +50,7 @@ def snapshot_records(objects: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def snapshot_rows(objects: DataFrame, members: DataFrame, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Trip records of the snapshot member stamped with the period label."""
     return snapshot_records(objects, members).select(*TRIP_COLUMNS, F.lit(period).alias("source_period"))
 
 
@@ -99,6 +100,7 @@ def snapshot_table_from_archives(spark: SparkSession, base: str) -> DataFrame:
 
 
 def snapshot_head(spark: SparkSession, base: str) -> DataFrame:
+    """The first five records of the member the snapshot load reads, in file order."""
     return snapshot_sample(tables.bucket_objects(spark, base), tables.zip_members(spark, base), 5)
 
 

@@ -87,22 +87,27 @@ def snapshot_quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def refresh_from_archives(spark: SparkSession, base: str) -> DataFrame:
+    """Full run into a fresh warehouse: history, marts and the eleven checks."""
     return nightly_refresh(_warehouse(spark), tables.bucket_objects(spark, base), tables.zip_members(spark, base), DEFAULT_AS_OF)
 
 
 def repeated_ride_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Ride ids held by two or more staged history rows (the unique check)."""
     return quality.check_unique(stage_history(tables.raw_trips(spark, base)), "ride_id")
 
 
 def trips_without_start(spark: SparkSession, base: str) -> DataFrame:
+    """Staged history rows without a start time (the not-null check)."""
     return quality.check_not_null(stage_history(tables.raw_trips(spark, base)), "started_at")
 
 
 def irregular_rider_types(spark: SparkSession, base: str) -> DataFrame:
+    """Rider types outside 'member' and 'casual', with their row counts."""
     return quality.check_accepted_values(stage_history(tables.raw_trips(spark, base)), "rider_type", RIDER_TYPES)
 
 
 def irregular_bike_types(spark: SparkSession, base: str) -> DataFrame:
+    """Bike types outside 'classic_bike' and 'electric_bike', with their row counts."""
     return quality.check_accepted_values(stage_history(tables.raw_trips(spark, base)), "bike_type", BIKE_TYPES)
 
 

@@ -19,10 +19,12 @@ def _appearances(spark: SparkSession, base: str) -> DataFrame:
 
 
 def station_name_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Every station's naming history as dated versions."""
     return station_history.station_name_history(_appearances(spark, base))
 
 
 def stations_linked_by_name(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of station ids linked through shared names."""
     return station_history.station_identity_groups(_appearances(spark, base))
 
 
@@ -58,6 +60,7 @@ def upsert_by_month(warehouse: Warehouse, raw: DataFrame, months: list | None =
 
 
 def dimension_merged_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """The station dimension built by merging one archive month at a time."""
     warehouse = Warehouse(spark, fresh_path(spark, "warehouse"))
     return upsert_by_month(warehouse, tables.raw_trips(spark, base))
 

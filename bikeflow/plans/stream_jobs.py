@@ -19,6 +19,7 @@ def _raw_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def staged_trip_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The history staged by a streaming job into a file sink, read back when drained."""
     root = fresh_path(spark, "stream-stage")
     trip_streams.drain(trip_streams.stage_stream(_raw_stream(spark, base), f"{root}/staged", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/staged")
@@ -31,14 +32,17 @@ def _aggregate(spark: SparkSession, base: str, name: str, start) -> DataFrame:
 
 
 def streamed_station_usage(spark: SparkSession, base: str) -> DataFrame:
+    """Station usage kept by a streaming aggregation, read back when drained."""
     return _aggregate(spark, base, "stream-usage", trip_streams.usage_stream)
 
 
 def streamed_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Trips per city and day kept by a streaming aggregation, read back when drained."""
     return _aggregate(spark, base, "stream-daily", trip_streams.daily_count_stream).select("city", "date_day", "trips")
 
 
 def streamed_station_dimension(spark: SparkSession, base: str) -> DataFrame:
+    """The station dimension kept by a streaming aggregation, read back when drained."""
     return _aggregate(spark, base, "stream-dimension", trip_streams.dimension_stream)
 
 

@@ -21,14 +21,17 @@ def staged_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def history_appearances(spark: SparkSession, base: str) -> DataFrame:
+    """Every station endpoint of the staged history."""
     return stations.station_appearances(staged_history(spark, base))
 
 
 def latest_station_names(spark: SparkSession, base: str) -> DataFrame:
+    """Latest name and position of every named station of the history."""
     return stations.station_latest(history_appearances(spark, base))
 
 
 def station_usage_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Usage counts and activity span of every station of the history."""
     return stations.station_usage(history_appearances(spark, base))
 
 

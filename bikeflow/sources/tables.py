@@ -11,6 +11,7 @@ RAW_SNAPSHOT = "raw_snapshot"
 
 
 def table_path(base: str, name: str) -> str:
+    """Location of input table ``name`` under ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
@@ -20,16 +21,20 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def bucket_objects(spark: SparkSession, base: str) -> DataFrame:
+    """The bucket listing."""
     return read_table(spark, base, BUCKET_OBJECTS)
 
 
 def zip_members(spark: SparkSession, base: str) -> DataFrame:
+    """The archive members with their uncompressed bytes."""
     return read_table(spark, base, ZIP_MEMBERS)
 
 
 def raw_trips(spark: SparkSession, base: str) -> DataFrame:
+    """The raw trip history."""
     return read_table(spark, base, RAW_TRIPS)
 
 
 def raw_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """The raw snapshot of the newest archive's first CSV."""
     return read_table(spark, base, RAW_SNAPSHOT)
