@@ -22,7 +22,9 @@ def duplicate_rides(raw: DataFrame) -> DataFrame:
     """Repeated ride ids: rows, distinct versions (all 15 columns), exact-copy flag, months.
 
     Versions are found by grouping on the whole row first, which collapses
-    exact copies map-side before anything is shuffled by ride id.
+    exact copies map-side before anything is shuffled by ride id. The months
+    of a ride id are a set bounded by the number of archive months, so they
+    are collected in the same aggregation instead of a second distinct pass.
     """
     versions = raw.where(F.col("ride_id").isNotNull()).groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (
@@ -30,7 +32,7 @@ def duplicate_rides(raw: DataFrame) -> DataFrame:
         .agg(
             F.sum("n").alias("n_records"),
             F.count(F.lit(1)).alias("n_versions"),
-            F.count_distinct("month").alias("months"),
+            F.size(F.collect_set("month")).cast("bigint").alias("months"),
         )
         .where(F.col("n_records") >= 2)
         .select("ride_id", "n_records", "n_versions", (F.col("n_versions") == 1).alias("exact_copies"), "months")
