@@ -73,8 +73,11 @@ def rolling_archives(objects: DataFrame, months: int = 12) -> DataFrame:
 
 
 def window_rows(objects: DataFrame, months: int = 12) -> list:
-    """The in-window archives as (key, month, city) rows; one row per archive of the listing."""
-    return rolling_archives(objects, months).select("key", "month", "city").collect()
+    """The in-window archives as (key, month, city[, size_bytes]) rows; one row per archive of the listing."""
+    window = rolling_archives(objects, months).select("key", "month", "city")
+    if "size_bytes" in objects.columns:
+        window = window.join(objects.select("key", "size_bytes"), "key")
+    return window.collect()
 
 
 def members_of_archives(spark: SparkSession, members: DataFrame, archive_rows: list) -> DataFrame:

@@ -118,12 +118,13 @@ def decoded_window_members(spark: SparkSession, base: str) -> DataFrame:
 def history_load_with_restart(spark: SparkSession, base: str) -> DataFrame:
     """Load the rolling history, stop after the first committed archive, then restart to the end.
 
+    The restart commits archives in batches of up to 1 GiB of listed size.
     The returned table equals what one uninterrupted load gives.
     """
     warehouse = _warehouse(spark)
     objects, members = tables.bucket_objects(spark, base), tables.zip_members(spark, base)
     resume_history_load(warehouse, HISTORY_TABLE, objects, members, stop_after=1)
-    return resume_history_load(warehouse, HISTORY_TABLE, objects, members)
+    return resume_history_load(warehouse, HISTORY_TABLE, objects, members, commit_bytes=1 << 30)
 
 
 def archive_members_from_storage(spark: SparkSession, listing: DataFrame, archive_rows: list) -> DataFrame:

@@ -42,6 +42,30 @@ LEDGER = T.StructType(
 )
 
 
+def plan_commits(archive_sizes: list[tuple[str, int | None]], archives_per_commit: int = 1, commit_bytes: int | None = None) -> list[list[str]]:
+    """Split archives (in the given order) into commits.
+
+    With ``commit_bytes`` consecutive archives share a commit while their
+    listed sizes add up to at most that many bytes (an archive larger than
+    the limit, or of unknown size, forms a commit of its own). Otherwise
+    each commit takes ``archives_per_commit`` archives.
+    """
+    if commit_bytes is None:
+        keys = [k for k, _ in archive_sizes]
+        return [keys[i : i + archives_per_commit] for i in range(0, len(keys), archives_per_commit)]
+    commits, current, used = [], [], 0
+    for key, size in archive_sizes:
+        size = commit_bytes if size is None else size
+        if current and used + size > commit_bytes:
+            commits.append(current)
+            current, used = [], 0
+        current.append(key)
+        used += size
+    if current:
+        commits.append(current)
+    return commits
+
+
 @dataclass(frozen=True)
 class MemberLoad:
     """A history table loaded member by member, exactly once."""
@@ -99,10 +123,18 @@ class MemberLoad:
         spark.sql(f"CREATE OR REPLACE VIEW {self.table} AS SELECT {columns} FROM {files} WHERE load_id IN (SELECT load_id FROM {loads})")
         return self.rows()
 
-    def load(self, members: DataFrame, archive_rows: list, archives_per_commit: int = 1, stop_after: int | None = None) -> int:
+    def load(
+        self,
+        members: DataFrame,
+        archive_rows: list,
+        archives_per_commit: int = 1,
+        stop_after: int | None = None,
+        commit_bytes: int | None = None,
+    ) -> int:
         """Load every member of ``archive_rows`` that the ledger does not hold yet.
 
-        Members are committed ``archives_per_commit`` archives at a time.
+        Members are committed a few archives at a time (see ``plan_commits``;
+        sizes come from the listing's ``size_bytes`` when present).
         ``stop_after`` ends the run after that many commits, as an
         interruption would. Returns the number of commits made.
         """
@@ -113,12 +145,13 @@ class MemberLoad:
         pending = sorted((r["object_key"], r["member_index"]) for r in todo.select("object_key", "member_index").collect())
         keys = sorted({k for k, _ in pending})
         by_key = {r["key"]: r for r in archive_rows}
+        sizes = [(k, by_key[k].asDict().get("size_bytes")) for k in keys]
         commits = 0
-        for start in range(0, len(keys), archives_per_commit):
+        for unit_keys in plan_commits(sizes, archives_per_commit, commit_bytes):
             if stop_after is not None and commits >= stop_after:
                 break
-            unit_keys = keys[start : start + archives_per_commit]
-            unit = [(k, i) for k, i in pending if k in set(unit_keys)]
+            chosen = set(unit_keys)
+            unit = [(k, i) for k, i in pending if k in chosen]
             self._commit(members, [by_key[k] for k in unit_keys], unit)
             commits += 1
         return commits
@@ -142,10 +175,11 @@ def resume_history_load(
     months: int = 12,
     archives_per_commit: int = 1,
     stop_after: int | None = None,
+    commit_bytes: int | None = None,
 ) -> DataFrame:
     """Load (or finish loading) the rolling window so it ends as one uninterrupted load."""
     job = MemberLoad(warehouse, table)
-    job.load(members, archives.window_rows(objects, months), archives_per_commit, stop_after)
+    job.load(members, archives.window_rows(objects, months), archives_per_commit, stop_after, commit_bytes)
     return job.publish()
 
 

@@ -155,3 +155,11 @@ def test_incremental_load_appends_new_members_once(spark, tables, warehouse):
     final = incremental_history_load(warehouse, "raw.inc", objects, members)
     again = incremental_history_load(warehouse, "raw.inc", objects, members)
     assert final.count() == 8 and sorted(again.collect()) == sorted(final.collect())
+
+
+def test_commit_planning():
+    from bikeflow.plans.member_loads import plan_commits
+
+    sizes = [("a", 400), ("b", 500), ("c", 200), ("d", 2000), ("e", None), ("f", 10)]
+    assert plan_commits(sizes, commit_bytes=1000) == [["a", "b"], ["c"], ["d"], ["e"], ["f"]]
+    assert plan_commits(sizes, archives_per_commit=4) == [["a", "b", "c", "d"], ["e", "f"]]
