@@ -105,18 +105,31 @@ class MemberLoad:
         committed = self.ledger().select("load_id").distinct()
         return self.stored_rows().join(F.broadcast(committed), "load_id", "left_semi").select(*RAW_HISTORY.fieldNames())
 
+    def _ensure_storage(self) -> None:
+        """Create empty row and ledger folders before the first commit, so the catalog can point at them."""
+        spark = self.spark
+        try:
+            spark.read.schema(STORED_ROWS).parquet(self.rows_path)
+        except AnalysisException:
+            spark.createDataFrame([], STORED_ROWS).write.mode("append").partitionBy("month", "city").parquet(self.rows_path)
+        try:
+            spark.read.schema(LEDGER).parquet(self.ledger_path)
+        except AnalysisException:
+            spark.createDataFrame([], LEDGER).write.mode("append").parquet(self.ledger_path)
+
     def publish(self) -> DataFrame:
         """(Re)create the catalog entries over storage and return the published view."""
         schema, name = self.table.split(".", 1)
         self.warehouse.ensure_schema(schema)
+        self._ensure_storage()
         spark = self.spark
         files, loads = f"{schema}.{name}_files", f"{schema}.{name}_loads"
-        spark.sql(f"DROP TABLE IF EXISTS {files}")
+        self.warehouse.drop_external_table(files)
         spark.sql(
             f"CREATE TABLE {files} ({STORED_ROWS.toDDL()}) USING parquet PARTITIONED BY (month, city) LOCATION '{self.rows_path}'"
         )
         spark.sql(f"ALTER TABLE {files} RECOVER PARTITIONS")
-        spark.sql(f"DROP TABLE IF EXISTS {loads}")
+        self.warehouse.drop_external_table(loads)
         spark.sql(f"CREATE TABLE {loads} ({LEDGER.toDDL()}) USING parquet LOCATION '{self.ledger_path}'")
         columns = ", ".join(RAW_HISTORY.fieldNames())
         self.warehouse.drop_external_table(self.table)

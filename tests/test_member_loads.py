@@ -163,3 +163,12 @@ def test_commit_planning():
     sizes = [("a", 400), ("b", 500), ("c", 200), ("d", 2000), ("e", None), ("f", 10)]
     assert plan_commits(sizes, commit_bytes=1000) == [["a", "b"], ["c"], ["d"], ["e"], ["f"]]
     assert plan_commits(sizes, archives_per_commit=4) == [["a", "b", "c", "d"], ["e", "f"]]
+
+
+def test_loading_an_empty_window_publishes_an_empty_table(spark, warehouse):
+    objects = spark.createDataFrame([("index.html", "2026-01-01 00:00:00")], "key string, modified string").select(
+        "key", F.to_timestamp("modified").alias("last_modified")
+    )
+    members = spark.createDataFrame([], "object_key string, member_index int, member_name string, member_modified timestamp_ntz, content binary")
+    assert resume_history_load(warehouse, "raw.nothing", objects, members).count() == 0
+    assert spark.table("raw.nothing").count() == 0
