@@ -56,6 +56,10 @@ def upsert_by_month(warehouse: Warehouse, raw: DataFrame, months: list | None =
         months = sorted(r["month"] for r in raw.select("month").distinct().collect())
     for version, month in enumerate(months, start=1):
         merge_month_into_dimension(warehouse, raw, month, version)
+    if not warehouse.owns(STATE_TABLE):
+        # No batch to merge: the dimension of no trips.
+        nothing = stations.station_appearances(stage_history(raw.limit(0)), carry=())
+        return station_history.dimension_from_state(station_history.dimension_state(nothing))
     return station_history.dimension_from_state(warehouse.spark.table(STATE_TABLE))
 
 

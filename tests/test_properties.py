@@ -166,3 +166,11 @@ def test_last_month_end_equals_the_full_dimension(spark, small_dir):
     final = by_month.where(F.col("month") == F.lit(str(last)).cast("timestamp_ntz")).drop("month")
     full = stations.station_dimension(stations.station_appearances(stage_history(tables.raw_trips(spark, small_dir))))
     assert sorted(final.collect()) == sorted(full.collect())
+
+
+def test_merge_by_month_of_no_trips_is_empty(spark, small_dir, tmp_path):
+    from bikeflow.plans.station_jobs import upsert_by_month
+    from bikeflow.sources.catalog import Warehouse
+
+    empty = tables.raw_trips(spark, small_dir).limit(0)
+    assert upsert_by_month(Warehouse(spark, str(tmp_path / "none")), empty).count() == 0
