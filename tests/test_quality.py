@@ -69,3 +69,23 @@ def test_row_level_checks(spark, raw):
     assert quality.check_not_null(staged, "rider_type").count() == 1
     odd = stage_trips(_set(raw, "r3", "member_casual", " casual"))
     assert [(r.value_field, r.n_records) for r in quality.check_accepted_values(odd, "rider_type", RIDER_TYPES).collect()] == [(" casual", 1)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_report_over_the_history_matches_sql(spark, scale):
+    import os
+
+    from bikeflow.operators.staging import stage_history
+    from bikeflow.sources import tables
+    from tests.conftest import duck
+    from tests.helpers import rows, sql_rows
+
+    root = os.environ["TEST_DATA_DIR"]
+    base = os.path.join(root, scale)
+    if not os.path.isdir(base):
+        base = os.path.join(os.path.dirname(root.rstrip("/")), scale)
+    staged = stage_history(tables.raw_trips(spark, base))
+    dimension = stations.station_dimension(stations.station_appearances(staged))
+    report = quality.quality_report(staged, dimension, calendar_dimension(spark, "2026-12-31"))
+    assert rows(report) == sql_rows(duck(base), quality.HISTORY_QUALITY_REPORT_SQL)
+    assert report.where("NOT passed").count() > 0
