@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from bikeflow.operators import history_checks, station_history, station_stats, stations, trip_stats
@@ -36,8 +37,21 @@ def test_quantiles_are_within_one_percent_in_rank(spark, small_dir):
             assert sum(x <= v for x in values) >= (q - 0.01) * n
 
 
-def test_distinct_station_estimates_within_five_percent(spark, small_dir):
-    raw = tables.raw_trips(spark, small_dir)
+def _scale_dirs():
+    import os
+
+    root = os.environ["TEST_DATA_DIR"]
+    dirs = [os.path.join(root, "sf0.001")]
+    for odd in (os.path.join(root, "odd"), os.path.join(os.path.dirname(root.rstrip("/")), "odd")):
+        if os.path.isdir(odd):
+            dirs.append(odd)
+            break
+    return dirs
+
+
+@pytest.mark.parametrize("base", _scale_dirs())
+def test_distinct_station_estimates_within_five_percent(spark, base):
+    raw = tables.raw_trips(spark, base)
     got = {(r.month, r.city): r for r in station_stats.approx_distinct_stations_by_month(raw).collect()}
     exact = {}
     for r in raw.select("month", "city", "start_station_id", "end_station_id").collect():
@@ -50,8 +64,9 @@ def test_distinct_station_estimates_within_five_percent(spark, small_dir):
         assert abs(got[key].stations_estimate - len(ids)) <= math.ceil(0.05 * len(ids))
 
 
-def test_heavy_hitters_cover_every_one_percent_station(spark, small_dir):
-    raw = tables.raw_trips(spark, small_dir)
+@pytest.mark.parametrize("base", _scale_dirs())
+def test_heavy_hitters_cover_every_one_percent_station(spark, base):
+    raw = tables.raw_trips(spark, base)
     got = {r.station_id: r.starts_estimate for r in station_stats.heavy_start_stations(raw).collect()}
     counts = Counter(r.start_station_id for r in raw.select("start_station_id").collect() if r.start_station_id is not None)
     n = sum(counts.values())
