@@ -13,16 +13,30 @@ from bikeflow.operators.staging import stage_history
 from bikeflow.sources import tables
 
 
-def test_dedupe_keeps_whole_input_rows_and_is_idempotent(spark, small_dir):
-    raw = tables.raw_trips(spark, small_dir)
+def _scale_dirs():
+    import os
+
+    root = os.environ["TEST_DATA_DIR"]
+    dirs = [os.path.join(root, "sf0.001")]
+    for odd in (os.path.join(root, "odd"), os.path.join(os.path.dirname(root.rstrip("/")), "odd")):
+        if os.path.isdir(odd):
+            dirs.append(odd)
+            break
+    return dirs
+
+
+@pytest.mark.parametrize("base", _scale_dirs())
+def test_dedupe_keeps_whole_input_rows_and_is_idempotent(spark, base):
+    raw = tables.raw_trips(spark, base)
     once = history_checks.dedupe_history(raw)
     assert once.count() == raw.where("ride_id IS NOT NULL").select("ride_id").distinct().count()
     assert once.exceptAll(raw.select(*once.columns)).count() == 0
     assert sorted(history_checks.dedupe_history(once).collect()) == sorted(once.collect())
 
 
-def test_quantiles_are_within_one_percent_in_rank(spark, small_dir):
-    staged = stage_history(tables.raw_trips(spark, small_dir))
+@pytest.mark.parametrize("base", _scale_dirs())
+def test_quantiles_are_within_one_percent_in_rank(spark, base):
+    staged = stage_history(tables.raw_trips(spark, base))
     got = {r.bike_type: r for r in trip_stats.duration_quantiles(staged).collect()}
     durations = {}
     for r in staged.where("ride_duration_seconds IS NOT NULL").select("bike_type", "ride_duration_seconds").collect():
@@ -37,18 +51,6 @@ def test_quantiles_are_within_one_percent_in_rank(spark, small_dir):
             assert sum(x <= v for x in values) >= (q - 0.01) * n
 
 
-def _scale_dirs():
-    import os
-
-    root = os.environ["TEST_DATA_DIR"]
-    dirs = [os.path.join(root, "sf0.001")]
-    for odd in (os.path.join(root, "odd"), os.path.join(os.path.dirname(root.rstrip("/")), "odd")):
-        if os.path.isdir(odd):
-            dirs.append(odd)
-            break
-    return dirs
-
-
 @pytest.mark.parametrize("base", _scale_dirs())
 def test_distinct_station_estimates_within_five_percent(spark, base):
     raw = tables.raw_trips(spark, base)
