@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bikeflow.llm.chat import format_conversations, read_conversations
+from bikeflow.llm.decontamination import benchmark_matches
 from bikeflow.llm.near_duplicates import near_duplicate_groups
 from bikeflow.llm.passages import remove_repeated_passages
 from bikeflow.sources.tables import read_table
@@ -19,3 +21,22 @@ def documents_without_repeated_passages(spark: SparkSession, base: str) -> DataF
     """What is left of every document once 50-word passages of earlier documents are gone, as a digest."""
     kept = remove_repeated_passages(read_table(spark, base, "documents"), window=50)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_with_benchmark_items(spark: SparkSession, base: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and where it stands."""
+    return benchmark_matches(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, read the result back, and return sizes and digests of what was read."""
+    read = read_conversations(format_conversations(turns))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
