@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bikeflow.llm.chat import format_conversations, read_conversations
 from bikeflow.llm.decontamination import benchmark_matches
+from bikeflow.llm.languages import language_of, train_language_models
 from bikeflow.llm.near_duplicates import near_duplicate_groups
+from bikeflow.llm.pages import main_texts
 from bikeflow.llm.passages import remove_repeated_passages
+from bikeflow.llm.tokens import token_counts
 from bikeflow.sources.tables import read_table
 
 
@@ -40,3 +45,22 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.sha2("loss_text", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def main_text_of_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The article of every web page and its length."""
+    return main_texts(read_table(spark, base, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def predicted_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones; the rest are marked as held out."""
+    docs = read_table(spark, base, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    models = train_language_models(docs.where(~held_out))
+    predicted = docs.select("doc_id", held_out.alias("held_out"), language_of(models, "text").alias("predicted"))
+    return predicted.select("doc_id", "held_out", "predicted.*")
+
+
+def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """How many tokens of the 32,000-piece vocabulary in TOKENIZER_DIR each document takes."""
+    return token_counts(read_table(spark, base, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

@@ -39,12 +39,21 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class RunningHash:
+    """Hashes of any ranges of ``values``, from their running sums."""
+
+    def __init__(self, values: np.ndarray):
+        self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum(values * _power_table(MULTIPLIER, len(values)), out=self.sums[1:])
+        self.scale = _power_table(pow(MULTIPLIER, -1, 1 << 64), len(values) + 1)
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.scale[start])
+
+
 def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of ``values[start:end]`` for each pair of positions."""
-    inverse = pow(MULTIPLIER, -1, 1 << 64)
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * _power_table(MULTIPLIER, len(values)), out=sums[1:])
-    return mix((sums[end] - sums[start]) * _power_table(inverse, len(values) + 1)[start])
+    return RunningHash(values).of(start, end)
 
 
 class Alphabet:
@@ -64,6 +73,7 @@ class Words(NamedTuple):
 
     hashes: np.ndarray
     first: np.ndarray
+    sizes: np.ndarray  # in bytes
 
     def grams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of ``n`` words inside a text, and where each text's runs begin."""
@@ -101,4 +111,4 @@ def words_of(texts: pa.Array, alphabet: Alphabet) -> Words:
     before = np.concatenate([[False], inside[:-1]])
     start = np.flatnonzero(inside & (edge | ~before))
     end = np.flatnonzero(before & (edge | ~inside))
-    return Words(range_hashes(alphabet.values[data], start, end), np.searchsorted(start, bounds))
+    return Words(range_hashes(alphabet.values[data], start, end), np.searchsorted(start, bounds), end - start)
