@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from bikeflow.llm.chat import format_conversations, read_conversations
 from bikeflow.llm.decontamination import benchmark_matches
 from bikeflow.llm.languages import language_of, train_language_models
+from bikeflow.llm.lines import without_repeated_lines
+from bikeflow.llm.mixing import mixed_order
 from bikeflow.llm.near_duplicates import near_duplicate_groups
+from bikeflow.llm.neighbours import nearest_neighbours
 from bikeflow.llm.pages import main_texts
 from bikeflow.llm.passages import remove_repeated_passages
 from bikeflow.llm.tokens import token_counts
@@ -64,3 +67,19 @@ def predicted_languages(spark: SparkSession, base: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
     """How many tokens of the 32,000-piece vocabulary in TOKENIZER_DIR each document takes."""
     return token_counts(read_table(spark, base, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def documents_in_mixed_order(spark: SparkSession, base: str) -> DataFrame:
+    """The place of every document when sources are mixed by the square root of their size."""
+    return mixed_order(read_table(spark, base, "documents")).select("doc_id", "source", "mix_block", "mix_position")
+
+
+def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the lines that stand elsewhere too."""
+    return without_repeated_lines(read_table(spark, base, "documents")).select("doc_id", "text", "n_removed")
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one."""
+    vectors = read_table(spark, base, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
