@@ -6,8 +6,9 @@ must share shingles among the first few of each, because too few others remain
 to make up the required overlap. This holds for every order, so a pair is
 compared in full only if it shares prefix shingles under all of them.
 
-1. Frequent shingles are found first and come last in every order, so common
-   sentences rarely enter a prefix.
+1. The first order puts long shingles first, as these are rare in any corpus,
+   and frequent ones last, so texts that merely share usual phrases or common
+   sentences rarely have a prefix shingle in common.
 2. The prefixes under the first order are joined. Each shingle found in several
    sets points its holders to the smallest of them, so a group of ``n`` copies
    makes ``n`` rows, not ``n * n``.
@@ -73,21 +74,25 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
 
 def _shingles(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The row and the sorted distinct shingles of each text."""
+    """The row and the sorted distinct shingles of each text: hashes with the shingle's length in the top byte."""
     alphabet = Alphabet(WHITE_SPACE, lower=True)
     for at, part in text_slices(texts):
         words = words_of(part, alphabet)
-        hashes, begins = words.grams(n)
+        # A text with one to n - 1 words has one shingle, its whole sequence.
+        counts = np.diff(words.first)
+        begins = np.concatenate([[0], np.cumsum(np.where(counts < n, counts > 0, counts - n + 1))])
+        start = np.arange(begins[-1]) + np.repeat(words.first[:-1] - begins[:-1], np.diff(begins))
+        end = np.minimum(start + n, np.repeat(words.first[1:], np.diff(begins)))
+        read = np.concatenate([[0], np.cumsum(words.sizes)])
+        length = np.minimum(read[end] - read[start], 255).astype(np.uint64)
+        shingles = length << np.uint64(56) | range_hashes(words.hashes, start, end) >> np.uint64(8)
         for row in range(len(part)):
-            if begins[row] < begins[row + 1]:
-                yield at + row, np.unique(hashes[begins[row] : begins[row + 1]])
-            else:
-                yield at + row, range_hashes(words.hashes, *words.first[row : row + 2, None])[: words.first[row + 1] - words.first[row]]
+            yield at + row, np.unique(shingles[begins[row] : begins[row + 1]])
 
 
-def _ranks(shingles: np.ndarray, order: int, frequent: np.ndarray) -> np.ndarray:
-    """Places of shingles in a global order, frequent ones last; a place stands for its shingle."""
-    ranks = mix(shingles, ORDERS[order]) >> np.uint64(1)
+def _first_ranks(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Places of shingles in the first order; a place stands for its shingle."""
+    ranks = (~shingles >> np.uint64(56)) << np.uint64(55) | mix(shingles, ORDERS[0]) >> np.uint64(9)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
         ranks |= (frequent[at] == shingles).astype(np.uint64) << np.uint64(63)
@@ -130,7 +135,7 @@ def _prefixes(docs: DataFrame, words: int, percent: int, frequent) -> DataFrame:
             for _, shingles in _shingles(batch["text"], words):
                 size = len(shingles)
                 length = min(size, _spare(size, percent) + math.ceil(SLACK * size) + 1)
-                ranks = _ranks(shingles, 0, frequent.value)
+                ranks = _first_ranks(shingles, frequent.value)
                 prefixes.append(np.partition(ranks, length - 1)[:length] if size else ranks)
                 ids.append(mix(np.array([mix(shingles, 5).sum() + np.uint64(size)], dtype=np.uint64))[0])
                 sizes.append(size)
@@ -191,8 +196,8 @@ def _similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     small, large = np.minimum.outer(sizes, sizes), np.maximum.outer(sizes, sizes)
     candidates = 100 * small >= percent * large
     np.fill_diagonal(candidates, False)
-    for order in range(1, len(ORDERS)):
-        ranks = [_ranks(s, order, np.zeros(0, np.uint64)) for s in sets]
+    for seed in ORDERS[1:]:
+        ranks = [mix(s, seed) for s in sets]
         lengths = [min(len(s), _spare(len(s), percent) + 1) for s in sets]
         candidates &= _overlaps([np.partition(r, k - 1)[:k] for r, k in zip(ranks, lengths, strict=True)]) > 0
     some = np.flatnonzero(candidates.any(axis=1))
