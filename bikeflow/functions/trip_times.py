@@ -10,11 +10,20 @@ published in the catalog and the DataFrame code share one definition.
 from __future__ import annotations
 
 
+def wall_time_sql(column: str) -> str:
+    """Trip text as TIMESTAMP_NTZ, null unless it is ``YYYY-MM-DD HH:MM:SS`` with an optional fraction.
+
+    A plain cast would also take a bare year or month, and drop a zone.
+    """
+    shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?\z"
+    return f"CASE WHEN {column} RLIKE r'{shape}' THEN try_cast({column} AS TIMESTAMP_NTZ) END"
+
+
 def strict_timestamp_sql(column: str) -> str:
     """Cast trip text to TIMESTAMP_NTZ; null stays null, other bad text fails the job."""
-    parsed = f"try_cast({column} AS TIMESTAMP_NTZ)"
+    parsed = wall_time_sql(column)
     return (
-        f"CASE WHEN {column} IS NOT NULL AND {parsed} IS NULL "
+        f"CASE WHEN {column} IS NOT NULL AND ({parsed}) IS NULL "
         f"THEN raise_error(concat('not a wall-clock timestamp: ', {column})) "
         f"ELSE {parsed} END"
     )

@@ -22,10 +22,6 @@ from bikeflow.functions.archive_keys import (
 )
 from bikeflow.schemas import TRIP_COLUMNS
 
-# Above this many in-window archives the member scan is joined instead of
-# filtered by an explicit key list.
-MAX_PUSHED_KEYS = 50_000
-
 
 def with_month_and_city(objects: DataFrame) -> DataFrame:
     """Every listed object with the month and city its key encodes (month null when undated)."""
@@ -94,10 +90,7 @@ def members_of_archives(spark: SparkSession, members: DataFrame, archive_rows: l
         ]
     )
     chosen = spark.createDataFrame([(r["key"], r["month"], r["city"]) for r in archive_rows], schema)
-    selected = members.where(is_csv_member(F.col("member_name")))
-    if len(archive_rows) <= MAX_PUSHED_KEYS:
-        selected = selected.where(F.col("object_key").isin([r["key"] for r in archive_rows]))
-        chosen = F.broadcast(chosen)
+    selected = members.where(is_csv_member(F.col("member_name")) & F.col("object_key").isin([r["key"] for r in archive_rows]))
     return selected.join(chosen, "object_key").withColumn("month", F.col("month").cast("timestamp_ntz"))
 
 

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bikeflow.functions.trip_times import wall_time_sql
 from bikeflow.operators.staging import STAGED_HISTORY_CTE_SQL
 from bikeflow.schemas import BIKE_TYPES, RAW_HISTORY, RIDER_TYPES
 
@@ -106,7 +107,7 @@ QUARANTINE_REASONS = ("null_ride_id", "null_started_at", "null_ended_at", "bad_t
 
 def rejection_reason(raw: DataFrame) -> F.Column:
     """The first declared rule a raw row breaks, or null for a good row."""
-    bad_time = F.expr("try_cast(started_at AS TIMESTAMP_NTZ) IS NULL OR try_cast(ended_at AS TIMESTAMP_NTZ) IS NULL")
+    bad_time = F.expr(wall_time_sql("started_at")).isNull() | F.expr(wall_time_sql("ended_at")).isNull()
     rules = [
         (F.col("ride_id").isNull(), "null_ride_id"),
         (F.col("started_at").isNull(), "null_started_at"),

@@ -203,12 +203,13 @@ def station_id_variants(raw: DataFrame) -> DataFrame:
         .where(F.col("station_id").isNotNull())
         .groupBy("station_id")
         .agg(F.count(F.lit(1)).alias("appearances"))
-        .where(F.col("station_id").rlike(r"^[0-9]+(\.[0-9]+)?$"))
+        .where(F.col("station_id").rlike(r"^[0-9]+(\.[0-9]+)?\z"))
         .withColumn("_value", _normalized_number(F.col("station_id")))
     )
     # One row per distinct id, so this window holds only ids of one value.
     same_value = Window.partitionBy("_value")
-    number_text = F.col("station_id").try_cast("decimal(38,2)").cast("string")
+    # Numbers too long for a decimal keep their canonical spelling.
+    number_text = F.coalesce(F.col("station_id").try_cast("decimal(38,2)").cast("string"), "_value")
     return (
         ids.withColumn("variants", F.count(F.lit(1)).over(same_value))
         .where(F.col("variants") >= 2)

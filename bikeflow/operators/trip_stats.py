@@ -138,10 +138,9 @@ def daily_trip_counts(spark: SparkSession, staged: DataFrame, as_of: dt.date | s
 
 def calendar_trip_coverage(spark: SparkSession, staged: DataFrame, as_of: dt.date | str | None = "2026-12-31", months: int = 12) -> DataFrame:
     """Days of the trailing year on which a city recorded no trip start."""
-    seen = _started(staged).select(F.to_date("started_at").alias("date_day"), "city")
     return (
         _spine_by_city(spark, as_of, months)
-        .join(seen, ["date_day", "city"], "left_anti")
+        .join(trips_per_city_day(staged), ["date_day", "city"], "left_anti")
         .select("date_day", "city", F.date_format("date_day", "EEEE").alias("day_name"))
     )
 

@@ -13,7 +13,7 @@ from bikeflow.plans import loads
 from bikeflow.schemas import BIKE_TYPES, RIDER_TYPES
 from bikeflow.session import fresh_path
 from bikeflow.sources import tables
-from bikeflow.sources.catalog import MARTS, STAGING, Warehouse
+from bikeflow.sources.catalog import MARTS, RAW, STAGING, Warehouse
 
 STAGED_VIEW = f"{STAGING}.stg_bikes__trips"
 STATION_TABLE = f"{MARTS}.dim_stations"
@@ -111,3 +111,18 @@ def irregular_bike_types(spark: SparkSession, base: str) -> DataFrame:
     return quality.check_accepted_values(stage_history(tables.raw_trips(spark, base)), "bike_type", BIKE_TYPES)
 
 
+
+
+def published_staging(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the staged snapshot as a catalog view over the raw table and return its rows."""
+    warehouse = Warehouse(spark, fresh_path(spark, "staging"))
+    source = f"{RAW}.trips_to_stage"
+    warehouse.register(source, tables.table_path(base, tables.RAW_SNAPSHOT))
+    return warehouse.publish_view(STAGED_VIEW, staging_view_sql(source, False))
+
+
+def published_station_dimension(spark: SparkSession, base: str) -> DataFrame:
+    """Replace the station dimension table by one built over the whole history; busiest first."""
+    staged = stage_history(tables.raw_trips(spark, base))
+    dimension = stations.station_dimension(stations.station_appearances(staged, carry=()))
+    return stations.busiest_first(Warehouse(spark, fresh_path(spark, "stations")).write(dimension, STATION_TABLE))

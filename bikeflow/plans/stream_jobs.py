@@ -14,8 +14,20 @@ from bikeflow.streaming import trip_streams
 BUCKET_SCHEMA = "key string, last_modified timestamp, size_bytes bigint, etag string, storage_class string"
 
 
+def _table_stream(spark: SparkSession, base: str, name: str, schema) -> DataFrame:
+    """One input table as a stream, stored as a single file or as a folder, partitioned or not.
+
+    Fails if there is no such table. A stream can read a folder or a pattern
+    but not one file, so a single file is named by a pattern that only it matches.
+    """
+    path = tables.table_path(base, name)
+    files = tables.read_table(spark, base, name).inputFiles()
+    single = len(files) == 1 and files[0].endswith(f"/{name}.parquet")
+    return trip_streams.table_stream(spark, f"{path[:-1]}[{path[-1]}]" if single else path, schema)
+
+
 def _raw_stream(spark: SparkSession, base: str) -> DataFrame:
-    return trip_streams.table_stream(spark, base, RAW_HISTORY, f"{tables.RAW_TRIPS}.parquet")
+    return _table_stream(spark, base, tables.RAW_TRIPS, RAW_HISTORY)
 
 
 def staged_trip_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -50,6 +62,6 @@ def streamed_archive_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Ingest archives from 2026-01 on as the bucket listing streams in; returns the history."""
     root = fresh_path(spark, "stream-ingest")
     load = MemberLoad(Warehouse(spark, f"{root}/warehouse"), f"{RAW}.trips_history_stream")
-    objects = trip_streams.table_stream(spark, base, BUCKET_SCHEMA, f"{tables.BUCKET_OBJECTS}.parquet")
+    objects = _table_stream(spark, base, tables.BUCKET_OBJECTS, BUCKET_SCHEMA)
     trip_streams.drain(trip_streams.archive_ingest_stream(objects, tables.zip_members(spark, base), load, f"{root}/checkpoint"))
     return load.rows()

@@ -77,7 +77,9 @@ def _opener():
 
         if path.startswith("file:"):
             return pafs.LocalFileSystem().open_input_file("/" + path[len("file:"):].lstrip("/"))
-        fs, inner = pafs.FileSystem.from_uri(path)
+        # Spark lists buckets as s3a: or s3n:, the file system library knows them as s3:.
+        scheme, _, rest = path.partition(":")
+        fs, inner = pafs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else path)
         return fs.open_input_file(inner)
 
     return open_path
