@@ -129,6 +129,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
         return pa.table({"size": table["size"][:1], "shard": table["shard"][:1], "graph": pa.array([graph], pa.binary())})
 
     sharded = points.select(F.size("embedding").alias("size"), F.pmod(F.xxhash64("embedding"), F.lit(shards)).alias("shard"), "embedding", "ids")
+    # Shards are few and small in bytes, but each is long work; a given number of partitions keeps them apart.
+    sharded = sharded.repartition(int(2 * shards), "size", "shard")
     graphs = stored(sharded.groupBy("size", "shard").applyInArrow(build, "size int, shard long, graph binary"), "graphs")
     packed = queries.groupBy(F.size("embedding").alias("size"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
     searches = packed.select("size", F.explode(F.expr(f"sequence(0L, {shards - 1}L)")).alias("shard"), "queries").join(graphs, ["size", "shard"])
