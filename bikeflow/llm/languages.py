@@ -103,7 +103,7 @@ class LanguageModels:
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Cross-entropy of each text under each language, its length, and whether it has letters."""
         grams, begins = _grams(texts)
-        entropy = -np.add.reduceat(self.log_probabilities(grams), begins[:-1], axis=0, dtype=np.float64)
+        entropy = -np.add.reduceat(self.log_probabilities(grams), begins[:-1], axis=0)
         sizes = np.diff(begins)
         letters = np.add.reduceat((grams & self._mask(1)) > 0, begins[:-1], dtype=np.int64) > 0
         return entropy / sizes[:, None], sizes, letters

@@ -113,13 +113,12 @@ def _frequent_shingles(docs: DataFrame, words: int):
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, kept = 0, []
         for batch in batches:
-            rows += len(batch)
-            every = [s for _, s in _shingles(batch["text"], words)]
-            shingles, counts = np.unique(np.concatenate(every or [np.zeros(0, np.uint64)]), return_counts=True)
-            often = counts > max(2, len(batch) // RARE_ONE_IN)
-            yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+            every = np.concatenate([np.zeros(0, np.uint64), *(s for _, s in _shingles(batch["text"], words))])
+            for part in range(8):  # one eighth at a time needs less memory
+                shingles, counts = np.unique(every[every & np.uint64(7) == part], return_counts=True)
+                often = counts > max(2, len(batch) // RARE_ONE_IN)
+                yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
 
     counted = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     found = counted.where(F.col("n") > docs.count() / RARE_ONE_IN).select("shingle").toPandas()

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MULTIPLIER = 0x9E3779B97F4A7C15
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 
 _powers = {}
@@ -87,15 +87,15 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     """Cut a column of texts into runs of about ``SLICE_BYTES``, each with its first row; nulls become empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if not len(texts):
-        return
-    ends = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
     row = 0
     while row < len(texts):
         stop = max(row + 1, int(np.searchsorted(ends, ends[row] + SLICE_BYTES, side="right")) - 1)
-        yield row, texts.slice(row, min(stop, len(texts)) - row)
-        row = stop
+        yield row, pc.fill_null(texts.slice(row, stop - row).cast(pa.large_string()), "")
+        row = min(stop, len(texts))
+    # Workers live on between tasks and would keep the memory.
+    pa.default_memory_pool().release_unused()
 
 
 def words_of(texts: pa.Array, alphabet: Alphabet) -> Words:
