@@ -42,17 +42,18 @@ LEDGER = T.StructType(
 )
 
 
-def plan_commits(archive_sizes: list[tuple[str, int | None]], archives_per_commit: int = 1, commit_bytes: int | None = None) -> list[list[str]]:
+def plan_commits(archive_sizes: list[tuple[str, int | None]], archives_per_commit: int | None = 1, commit_bytes: int | None = None) -> list[list[str]]:
     """Split archives (in the given order) into commits.
 
     With ``commit_bytes`` consecutive archives share a commit while their
     listed sizes add up to at most that many bytes (an archive larger than
     the limit, or of unknown size, forms a commit of its own). Otherwise
-    each commit takes ``archives_per_commit`` archives.
+    each commit takes ``archives_per_commit`` archives, or all of them if it is None.
     """
     if commit_bytes is None:
         keys = [k for k, _ in archive_sizes]
-        return [keys[i : i + archives_per_commit] for i in range(0, len(keys), archives_per_commit)]
+        step = archives_per_commit or max(1, len(keys))
+        return [keys[i : i + step] for i in range(0, len(keys), step)]
     commits, current, used = [], [], 0
     for key, size in archive_sizes:
         size = commit_bytes if size is None else size
@@ -140,7 +141,7 @@ class MemberLoad:
         self,
         members: DataFrame,
         archive_rows: list,
-        archives_per_commit: int = 1,
+        archives_per_commit: int | None = 1,
         stop_after: int | None = None,
         commit_bytes: int | None = None,
     ) -> int:
@@ -186,7 +187,7 @@ def resume_history_load(
     objects: DataFrame,
     members: DataFrame,
     months: int = 12,
-    archives_per_commit: int = 1,
+    archives_per_commit: int | None = 1,
     stop_after: int | None = None,
     commit_bytes: int | None = None,
 ) -> DataFrame:
@@ -204,4 +205,4 @@ def incremental_history_load(
     months: int = 12,
 ) -> DataFrame:
     """Append the window's members that no earlier load committed; older rows stay."""
-    return resume_history_load(warehouse, table, objects, members, months, archives_per_commit=1_000_000)
+    return resume_history_load(warehouse, table, objects, members, months, archives_per_commit=None)

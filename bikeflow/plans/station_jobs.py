@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from bikeflow.sources import tables
 from bikeflow.sources.catalog import MARTS, Warehouse
 
 STATE_TABLE = f"{MARTS}.station_state"
+MERGED_MONTHS = "merged_months"
 
 
 def _appearances(spark: SparkSession, base: str) -> DataFrame:
@@ -28,39 +32,55 @@ def stations_linked_by_name(spark: SparkSession, base: str) -> DataFrame:
     return station_history.station_identity_groups(_appearances(spark, base))
 
 
-def merge_month_into_dimension(warehouse: Warehouse, raw: DataFrame, month, version: int) -> None:
-    """Merge one archive month of raw trips into the stored dimension state.
+def merge_month_into_dimension(warehouse: Warehouse, raw: DataFrame, month: datetime) -> None:
+    """Merge one archive month of raw trips into the stored dimension state, unless it holds that month.
 
     The merged state is written as a new version and the catalog table is
-    pointed at it, so readers always see a complete state.
+    pointed at it, so readers always see a complete state. Its rows name the
+    months merged so far, so state and record change together and a month
+    that is tried again doesn't count twice.
     """
+    merged_months = _merged_months(warehouse)
+    if month in merged_months:
+        return
     # Text keeps the wall-clock month; a datetime literal would pass through the session zone.
     batch = raw.where(F.col("month") == F.lit(str(month)).cast("timestamp_ntz"))
-    delta = station_history.dimension_state(stations.station_appearances(stage_history(batch), carry=()))
+    merged = station_history.dimension_state(stations.station_appearances(stage_history(batch), carry=()))
     if warehouse.owns(STATE_TABLE):
-        merged = station_history.merge_dimension_state(warehouse.spark.table(STATE_TABLE), delta)
-    else:
-        merged = delta
-    location = f"{warehouse.location(STATE_TABLE)}/v{version:06d}"
+        merged = station_history.merge_dimension_state(_stored_state(warehouse), merged)
+    months = F.array(*(F.lit(str(m)).cast("timestamp_ntz") for m in [*merged_months, month]))
+    merged = merged.withColumn(MERGED_MONTHS, months)
+    location = f"{warehouse.location(STATE_TABLE)}/{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").parquet(location)
     warehouse.register(STATE_TABLE, location, merged.schema)
 
 
-def upsert_by_month(warehouse: Warehouse, raw: DataFrame, months: list | None = None) -> DataFrame:
-    """Build the station dimension by merging one archive month at a time.
+def _merged_months(warehouse: Warehouse) -> list[datetime]:
+    """The months in the stored state; every row of it has the same list."""
+    row = warehouse.spark.table(STATE_TABLE).select(MERGED_MONTHS).first() if warehouse.owns(STATE_TABLE) else None
+    return row[0] if row else []
+
+
+def _stored_state(warehouse: Warehouse) -> DataFrame:
+    return warehouse.spark.table(STATE_TABLE).drop(MERGED_MONTHS)
+
+
+def upsert_by_month(warehouse: Warehouse, raw: DataFrame, months: list[datetime] | None = None) -> DataFrame:
+    """Build or extend the station dimension by merging one archive month at a time.
 
     ``months`` gives the merge order; by default every month of ``raw`` in
-    ascending order (a short list, one entry per archive month).
+    ascending order (a short list, one entry per archive month). Months that
+    an earlier call on the same warehouse merged are left out.
     """
     if months is None:
         months = sorted(r["month"] for r in raw.select("month").distinct().collect())
-    for version, month in enumerate(months, start=1):
-        merge_month_into_dimension(warehouse, raw, month, version)
+    for month in months:
+        merge_month_into_dimension(warehouse, raw, month)
     if not warehouse.owns(STATE_TABLE):
         # No batch to merge: the dimension of no trips.
         nothing = stations.station_appearances(stage_history(raw.limit(0)), carry=())
         return station_history.dimension_from_state(station_history.dimension_state(nothing))
-    return station_history.dimension_from_state(warehouse.spark.table(STATE_TABLE))
+    return station_history.dimension_from_state(_stored_state(warehouse))
 
 
 def dimension_merged_by_month(spark: SparkSession, base: str) -> DataFrame:

@@ -191,3 +191,17 @@ def test_merge_by_month_of_no_trips_is_empty(spark, small_dir, tmp_path):
 
     empty = tables.raw_trips(spark, small_dir).limit(0)
     assert upsert_by_month(Warehouse(spark, str(tmp_path / "none")), empty).count() == 0
+
+
+def test_merge_by_month_continues_and_counts_a_retried_month_once(spark, small_dir, tmp_path):
+    from bikeflow.plans.station_jobs import upsert_by_month
+    from bikeflow.sources.catalog import Warehouse
+
+    raw = tables.raw_trips(spark, small_dir)
+    months = sorted(r.month for r in raw.select("month").distinct().collect())
+    warehouse = Warehouse(spark, str(tmp_path / "continued"))
+    upsert_by_month(warehouse, raw, months[:2])
+    upsert_by_month(warehouse, raw, months[1:])
+    merged = upsert_by_month(warehouse, raw, months[1:2])
+    full = stations.station_dimension(stations.station_appearances(stage_history(raw)))
+    assert sorted(merged.collect()) == sorted(full.collect())
