@@ -44,9 +44,9 @@ def snapshot_member(objects: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_records(objects: DataFrame, members: DataFrame) -> DataFrame:
-    """Decoded records of the snapshot member (UTF-8), with their position in the file."""
-    return decode_members(snapshot_member(objects, members), UTF_8)
+def snapshot_records(objects: DataFrame, members: DataFrame, first: int | None = None) -> DataFrame:
+    """Decoded records of the snapshot member (UTF-8), with their position in the file; only the ``first`` ones if given."""
+    return decode_members(snapshot_member(objects, members), UTF_8, first=first)
 
 
 def snapshot_rows(objects: DataFrame, members: DataFrame, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -57,8 +57,7 @@ def snapshot_rows(objects: DataFrame, members: DataFrame, period: str = DEFAULT_
 def snapshot_sample(objects: DataFrame, members: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` records of the snapshot member in file order, numbered from 1."""
     return (
-        snapshot_records(objects, members)
-        .where(F.col("record_number") <= n)
+        snapshot_records(objects, members, first=n)
         .select(F.col("record_number").cast("int").alias("row_number"), *TRIP_COLUMNS)
     )
 
@@ -116,15 +115,14 @@ def decoded_window_members(spark: SparkSession, base: str) -> DataFrame:
 
 
 def history_load_with_restart(spark: SparkSession, base: str) -> DataFrame:
-    """Load the rolling history, stop after the first committed archive, then restart to the end.
+    """Load the rolling history, stop after the first committed month, then restart to the end.
 
-    The restart commits archives in batches of up to 1 GiB of listed size.
     The returned table equals what one uninterrupted load gives.
     """
     warehouse = _warehouse(spark)
     objects, members = tables.bucket_objects(spark, base), tables.zip_members(spark, base)
     resume_history_load(warehouse, HISTORY_TABLE, objects, members, stop_after=1)
-    return resume_history_load(warehouse, HISTORY_TABLE, objects, members, commit_bytes=1 << 30)
+    return resume_history_load(warehouse, HISTORY_TABLE, objects, members)
 
 
 def archive_members_from_storage(spark: SparkSession, listing: DataFrame, archive_rows: list) -> DataFrame:

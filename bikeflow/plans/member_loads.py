@@ -1,20 +1,22 @@
 """Exactly-once loading of archive members into a history table.
 
 Rows are appended to a Parquet folder partitioned by month and city, each
-tagged with the id of the load attempt that wrote them. After an attempt's
-write job has committed, the attempt and its members are recorded in a
-ledger. The published history is the set of rows whose attempt is in the
-ledger, so:
+tagged with the id of the load attempt that wrote them. An attempt covers the
+pending members of one archive month. It first lists them in the ledger, then
+decodes and writes their rows, and last adds its id to the list of commits, a
+file of one row. The published history is the set of rows whose attempt is in
+that list, so:
 
 * a run stopped before, during or after a write leaves either a whole
-  committed attempt or rows of an unrecorded attempt that readers never see;
-* a restart reads the ledger, skips members already committed and writes the
-  rest under new attempt ids;
-* an incremental run appends only members missing from the ledger.
-
-Storage and ledger live in shared storage; the catalog entries (a table over
-the rows, a table over the ledger and the published view) are recreated
-from them on every run, so a new application can resume the load.
+  committed attempt or rows of an uncommitted one that readers never see;
+* a restart skips members already committed and writes the rest under new
+  attempt ids;
+* an incremental run appends only members that no commit covers.
+
+Members stay in DataFrames throughout. Storage and ledger live in shared
+storage; the catalog entries (a table over the rows, a table over the commits
+and the published view) are recreated from them on every run, so a new
+application can resume the load.
 """
 
 from __future__ import annotations
@@ -40,31 +42,8 @@ LEDGER = T.StructType(
         T.StructField("member_index", T.IntegerType()),
     ]
 )
-
-
-def plan_commits(archive_sizes: list[tuple[str, int | None]], archives_per_commit: int | None = 1, commit_bytes: int | None = None) -> list[list[str]]:
-    """Split archives (in the given order) into commits.
-
-    With ``commit_bytes`` consecutive archives share a commit while their
-    listed sizes add up to at most that many bytes (an archive larger than
-    the limit, or of unknown size, forms a commit of its own). Otherwise
-    each commit takes ``archives_per_commit`` archives, or all of them if it is None.
-    """
-    if commit_bytes is None:
-        keys = [k for k, _ in archive_sizes]
-        step = archives_per_commit or max(1, len(keys))
-        return [keys[i : i + step] for i in range(0, len(keys), step)]
-    commits, current, used = [], [], 0
-    for key, size in archive_sizes:
-        size = commit_bytes if size is None else size
-        if current and used + size > commit_bytes:
-            commits.append(current)
-            current, used = [], 0
-        current.append(key)
-        used += size
-    if current:
-        commits.append(current)
-    return commits
+COMMITS = T.StructType([T.StructField("load_id", T.StringType())])
+MEMBER_KEY = ["object_key", "member_index"]
 
 
 @dataclass(frozen=True)
@@ -86,37 +65,37 @@ class MemberLoad:
     def ledger_path(self) -> str:
         return f"{self.warehouse.location(self.table)}/ledger"
 
-    def ledger(self) -> DataFrame:
+    @property
+    def commits_path(self) -> str:
+        return f"{self.warehouse.location(self.table)}/commits"
+
+    def _read(self, path: str, schema: T.StructType) -> DataFrame:
         try:
-            return self.spark.read.schema(LEDGER).parquet(self.ledger_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], LEDGER)
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def commits(self) -> DataFrame:
+        return self._read(self.commits_path, COMMITS)
 
-    def committed_members(self) -> DataFrame:
-        return self.ledger().select("object_key", "member_index").distinct()
+    def ledger(self) -> DataFrame:
+        """Members of committed attempts."""
+        return self._read(self.ledger_path, LEDGER).join(self.commits(), "load_id", "left_semi")
 
     def stored_rows(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(STORED_ROWS).parquet(self.rows_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], STORED_ROWS)
+        return self._read(self.rows_path, STORED_ROWS)
 
     def rows(self) -> DataFrame:
         """The published history: rows of committed attempts only, in the raw history layout."""
-        committed = self.ledger().select("load_id").distinct()
-        return self.stored_rows().join(F.broadcast(committed), "load_id", "left_semi").select(*RAW_HISTORY.fieldNames())
+        return self.stored_rows().join(self.commits(), "load_id", "left_semi").select(*RAW_HISTORY.fieldNames())
 
     def _ensure_storage(self) -> None:
-        """Create empty row and ledger folders before the first commit, so the catalog can point at them."""
+        """Create empty folders where there are none yet, so the catalog can point at them."""
         spark = self.spark
-        try:
-            spark.read.schema(STORED_ROWS).parquet(self.rows_path)
-        except AnalysisException:
-            spark.createDataFrame([], STORED_ROWS).write.mode("append").partitionBy("month", "city").parquet(self.rows_path)
-        try:
-            spark.read.schema(LEDGER).parquet(self.ledger_path)
-        except AnalysisException:
-            spark.createDataFrame([], LEDGER).write.mode("append").parquet(self.ledger_path)
+        spark.createDataFrame([], STORED_ROWS).write.mode("ignore").partitionBy("month", "city").parquet(self.rows_path)
+        spark.createDataFrame([], COMMITS).write.mode("ignore").parquet(self.commits_path)
 
     def publish(self) -> DataFrame:
         """(Re)create the catalog entries over storage and return the published view."""
@@ -131,54 +110,36 @@ class MemberLoad:
         )
         spark.sql(f"ALTER TABLE {files} RECOVER PARTITIONS")
         self.warehouse.drop_external_table(loads)
-        spark.sql(f"CREATE TABLE {loads} ({LEDGER.toDDL()}) USING parquet LOCATION '{self.ledger_path}'")
+        spark.sql(f"CREATE TABLE {loads} ({COMMITS.toDDL()}) USING parquet LOCATION '{self.commits_path}'")
         columns = ", ".join(RAW_HISTORY.fieldNames())
         self.warehouse.drop_external_table(self.table)
         spark.sql(f"CREATE OR REPLACE VIEW {self.table} AS SELECT {columns} FROM {files} WHERE load_id IN (SELECT load_id FROM {loads})")
         return self.rows()
 
-    def load(
-        self,
-        members: DataFrame,
-        archive_rows: list,
-        archives_per_commit: int | None = 1,
-        stop_after: int | None = None,
-        commit_bytes: int | None = None,
-    ) -> int:
-        """Load every member of ``archive_rows`` that the ledger does not hold yet.
-
-        Members are committed a few archives at a time (see ``plan_commits``;
-        sizes come from the listing's ``size_bytes`` when present).
+    def load(self, members: DataFrame, archive_rows: list, stop_after: int | None = None) -> int:
+        """Load every member of ``archive_rows`` that no commit covers yet, one archive month at a time.
+
         ``stop_after`` ends the run after that many commits, as an
         interruption would. Returns the number of commits made.
         """
-        spark = self.spark
-        listed = archives.members_of_archives(spark, members.select("object_key", "member_index", "member_name"), archive_rows)
-        todo = listed.join(self.committed_members(), ["object_key", "member_index"], "left_anti")
-        # The pending member list is metadata: one row per archive member.
-        pending = sorted((r["object_key"], r["member_index"]) for r in todo.select("object_key", "member_index").collect())
-        keys = sorted({k for k, _ in pending})
-        by_key = {r["key"]: r for r in archive_rows}
-        sizes = [(k, by_key[k].asDict().get("size_bytes")) for k in keys]
-        commits = 0
-        for unit_keys in plan_commits(sizes, archives_per_commit, commit_bytes):
-            if stop_after is not None and commits >= stop_after:
-                break
-            chosen = set(unit_keys)
-            unit = [(k, i) for k, i in pending if k in chosen]
-            self._commit(members, [by_key[k] for k in unit_keys], unit)
-            commits += 1
-        return commits
-
-    def _commit(self, members: DataFrame, unit_archives: list, unit: list) -> None:
-        spark = self.spark
-        load_id = uuid.uuid4().hex
-        wanted = spark.createDataFrame(unit, "object_key string, member_index int")
-        chosen = archives.members_of_archives(spark, members, unit_archives).join(F.broadcast(wanted), ["object_key", "member_index"], "left_semi")
+        months = self._pending(members, archive_rows).select(F.to_date("month").alias("month")).distinct().collect()
+        chosen = sorted(r["month"] for r in months)[:stop_after]
+        for month in chosen:
+            self._commit(members, [r for r in archive_rows if r["month"] == month])
+        return len(chosen)
+
+    def _pending(self, members: DataFrame, archive_rows: list) -> DataFrame:
+        listed = archives.members_of_archives(self.spark, members.select(*MEMBER_KEY, "member_name"), archive_rows)
+        return listed.join(self.ledger(), MEMBER_KEY, "left_anti")
+
+    def _commit(self, members: DataFrame, archive_rows: list) -> None:
+        spark, load_id = self.spark, uuid.uuid4().hex
+        self._pending(members, archive_rows).select(F.lit(load_id).alias("load_id"), *MEMBER_KEY).write.mode("append").parquet(self.ledger_path)
+        wanted = self._read(self.ledger_path, LEDGER).where(F.col("load_id") == load_id)
+        chosen = archives.members_of_archives(spark, members, archive_rows).join(wanted, MEMBER_KEY, "left_semi")
         rows = member_trip_rows(chosen, ISO_8859_1).withColumn("load_id", F.lit(load_id)).select(*STORED_ROWS.fieldNames())
         rows.write.mode("append").partitionBy("month", "city").parquet(self.rows_path)
-        ledger = spark.createDataFrame([(load_id, k, i) for k, i in unit], LEDGER)
-        ledger.coalesce(1).write.mode("append").parquet(self.ledger_path)
+        spark.createDataFrame([(load_id,)], COMMITS).coalesce(1).write.mode("append").parquet(self.commits_path)
 
 
 def resume_history_load(
@@ -187,13 +148,11 @@ def resume_history_load(
     objects: DataFrame,
     members: DataFrame,
     months: int = 12,
-    archives_per_commit: int | None = 1,
     stop_after: int | None = None,
-    commit_bytes: int | None = None,
 ) -> DataFrame:
     """Load (or finish loading) the rolling window so it ends as one uninterrupted load."""
     job = MemberLoad(warehouse, table)
-    job.load(members, archives.window_rows(objects, months), archives_per_commit, stop_after, commit_bytes)
+    job.load(members, archives.window_rows(objects, months), stop_after)
     return job.publish()
 
 
@@ -205,4 +164,4 @@ def incremental_history_load(
     months: int = 12,
 ) -> DataFrame:
     """Append the window's members that no earlier load committed; older rows stay."""
-    return resume_history_load(warehouse, table, objects, members, months, archives_per_commit=None)
+    return resume_history_load(warehouse, table, objects, members, months)

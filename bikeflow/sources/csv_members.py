@@ -13,7 +13,8 @@ Parsing rules:
   ISO-8859-1 (one character per byte); a leading UTF-8 byte-order mark is
   dropped first.
 * Comma separated, one header row; double quotes enclose fields that may hold
-  commas, doubled quotes or line breaks; LF or CRLF ends a line.
+  commas, doubled quotes or line breaks; LF or CRLF ends a line. A CR
+  alone is a character like any other.
 * Columns are matched to the trip layout by exact header name; a missing
   layout column or a short row is an error, extra columns are ignored.
 * Empty fields and the null tokens become null; text stays as written and
@@ -31,11 +32,12 @@ UTF_8 = "utf-8"
 ISO_8859_1 = "iso-8859-1"
 
 
-def _member_decoder(encoding: str, columns: tuple, coordinates: tuple, null_tokens: tuple, block_size: int):
+def _member_decoder(encoding: str, columns: tuple, coordinates: tuple, null_tokens: tuple, block_size: int, first: int | None):
     """Build the per-partition function; it is self-contained so executors need only PyArrow."""
 
     def decode(batches):
         import io
+        import re
 
         import numpy as np
         import pyarrow as pa
@@ -67,13 +69,15 @@ def _member_decoder(encoding: str, columns: tuple, coordinates: tuple, null_toke
                 raw += b"\n"
             return raw
 
-        def header_of(data: bytes) -> list:
-            head = pacsv.read_csv(
-                io.BytesIO(data.split(b"\n", 1)[0] + b"\n"),
-                read_options=pacsv.ReadOptions(use_threads=False, skip_rows_after_names=0),
-                parse_options=parse_options,
-            )
-            return head.column_names
+        def header_of(data: bytes) -> set:
+            line = data[: data.index(b"\n") + 1]
+            return set(pacsv.read_csv(io.BytesIO(line), read_options=pacsv.ReadOptions(use_threads=False), parse_options=parse_options).column_names)
+
+        def stand_in(data: bytes) -> str | None:
+            """A private-use character that ``data`` lacks, if it has a CR that ends no line; the parser would break lines there."""
+            if data.count(b"\r") == data.count(b"\r\n"):
+                return None
+            return next(c for c in map(chr, range(0xE000, 0xF900)) if c.encode() not in data)
 
         for batch in batches:
             contents = batch.column("content")
@@ -84,7 +88,11 @@ def _member_decoder(encoding: str, columns: tuple, coordinates: tuple, null_toke
                 data = utf8_bytes(contents[i].as_py(), where)
                 if not data:
                     raise ValueError(f"{where}: empty member has no header")
-                missing = [c for c in columns if c not in header_of(data)]
+                lone_cr = stand_in(data)
+                if lone_cr:
+                    data = re.sub(rb"\r(?!\n)", lone_cr.encode(), data)
+                header = header_of(data)
+                missing = [c for c in columns if c not in header]
                 if missing:
                     raise ValueError(f"{where}: header lacks columns {missing}")
                 try:
@@ -96,6 +104,8 @@ def _member_decoder(encoding: str, columns: tuple, coordinates: tuple, null_toke
                     )
                     seen = 0
                     for block in reader:
+                        if first is not None:
+                            block = block.slice(0, first - seen)
                         n = block.num_rows
                         if n == 0:
                             continue
@@ -107,22 +117,27 @@ def _member_decoder(encoding: str, columns: tuple, coordinates: tuple, null_toke
                         }
                         for c in columns:
                             col = block.column(c)
+                            if lone_cr:
+                                col = pc.replace_substring(col, lone_cr, "\r")
                             fields[c] = pc.cast(col, pa.float64()) if c in coordinates else col
                         fields["month"] = batch.column("month").take(same)
                         fields["city"] = batch.column("city").take(same)
                         seen += n
                         yield pa.RecordBatch.from_pydict(fields)
+                        if seen == first:
+                            break
                 except pa.ArrowInvalid as err:
                     raise ValueError(f"{where}: {err}") from None
 
     return decode
 
 
-def decode_members(members: DataFrame, encoding: str = ISO_8859_1, block_size: int = 1 << 22) -> DataFrame:
+def decode_members(members: DataFrame, encoding: str = ISO_8859_1, block_size: int = 1 << 22, first: int | None = None) -> DataFrame:
     """Trip rows of every member, with object_key, member_index and 1-based record_number.
 
     ``members`` needs object_key, member_index, content, month
-    (TIMESTAMP_NTZ) and city. Records keep their order within a member.
+    (TIMESTAMP_NTZ) and city. Records keep their order within a member. With
+    ``first``, each member is parsed only as far as its first so many records.
     """
     source = members.select(
         "object_key",
@@ -131,7 +146,7 @@ def decode_members(members: DataFrame, encoding: str = ISO_8859_1, block_size: i
         members["month"].cast("timestamp_ntz").alias("month"),
         "city",
     )
-    decoder = _member_decoder(encoding, TRIP_COLUMNS, COORDINATE_COLUMNS, NULL_TOKENS, block_size)
+    decoder = _member_decoder(encoding, TRIP_COLUMNS, COORDINATE_COLUMNS, NULL_TOKENS, block_size, first)
     return source.mapInArrow(decoder, DECODED_MEMBER_ROWS)
 
 

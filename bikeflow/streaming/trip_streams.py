@@ -108,6 +108,6 @@ def archive_ingest_stream(
         ).where(F.col("month") >= start)
         rows = dated.orderBy("last_modified", "key").collect()
         if rows:
-            load.load(members, rows, archives_per_commit=len(rows))
+            load.load(members, rows)
 
     return objects.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest).trigger(availableNow=True).start()

@@ -11,6 +11,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from bikeflow.operators import archives
 from bikeflow.plans import loads
 from bikeflow.plans.member_loads import STORED_ROWS, MemberLoad, incremental_history_load, resume_history_load
 from bikeflow.schemas import TRIP_COLUMNS
@@ -157,12 +158,34 @@ def test_incremental_load_appends_new_members_once(spark, tables, warehouse):
     assert final.count() == 8 and sorted(again.collect()) == sorted(final.collect())
 
 
-def test_commit_planning():
-    from bikeflow.plans.member_loads import plan_commits
+def test_each_archive_month_is_one_commit(spark, tables, warehouse):
+    objects, members = tables
+    # A second archive of April, made up for the test.
+    more = objects.unionAll(spark.sql("SELECT 'JC-202604-trips.csv.zip', timestamp '2026-05-06 00:00:00'"))
+    extra = members.where("object_key = 'JC-202603-trips.csv.zip'").withColumn("object_key", F.lit("JC-202604-trips.csv.zip"))
+    resume_history_load(warehouse, "raw.monthly", more, members.unionAll(extra))
+    job = MemberLoad(warehouse, "raw.monthly")
+    per_commit = job.ledger().groupBy("load_id").agg(F.array_sort(F.collect_set("object_key")).alias("keys")).collect()
+    assert sorted(r.keys for r in per_commit) == [["202604-trips.zip", "JC-202604-trips.csv.zip"], ["JC-202603-trips.csv.zip"]]
+    assert job.load(members.unionAll(extra), archives.window_rows(more)) == 0
+
+
+def test_members_listed_by_a_stopped_run_are_loaded_later(spark, tables, warehouse):
+    objects, members = tables
+    job = MemberLoad(warehouse, "raw.listed")
+    listed = members.select(F.lit("stopped-attempt").alias("load_id"), "object_key", "member_index")
+    listed.write.parquet(job.ledger_path)
+    assert resume_history_load(warehouse, "raw.listed", objects, members).count() == 8
 
-    sizes = [("a", 400), ("b", 500), ("c", 200), ("d", 2000), ("e", None), ("f", 10)]
-    assert plan_commits(sizes, commit_bytes=1000) == [["a", "b"], ["c"], ["d"], ["e"], ["f"]]
-    assert plan_commits(sizes, archives_per_commit=4) == [["a", "b", "c", "d"], ["e", "f"]]
+
+def test_a_lone_carriage_return_is_text(spark):
+    content = (HEADER + "\r\n" + trip("r\r1", name="Oak\rSt") + "\r\n" + trip("r2") + "\r\n").encode()
+    one = spark.createDataFrame([("k.zip", 0, content)], "object_key string, member_index int, content binary").select(
+        "*", F.lit(None).cast("timestamp_ntz").alias("month"), F.lit("NYC").alias("city")
+    )
+    got = [(r.record_number, r.ride_id, r.start_station_name, r.member_casual) for r in decode_members(one, UTF_8).collect()]
+    assert got == [(1, "r\r1", "Oak\rSt", "member"), (2, "r2", "Oak St", "member")]
+    assert [r.ride_id for r in decode_members(one, UTF_8, first=1).collect()] == ["r\r1"]
 
 
 def test_loading_an_empty_window_publishes_an_empty_table(spark, warehouse):
