@@ -69,17 +69,27 @@ def list_archives(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _opener():
-    """A function opening a storage path as a seekable file; self-contained for executors."""
+def storage_locator():
+    """A function from a storage path to its file system and the path in it; self-contained for executors."""
 
-    def open_path(path: str):
+    def locate(path: str) -> tuple:
         import pyarrow.fs as pafs
 
         if path.startswith("file:"):
-            return pafs.LocalFileSystem().open_input_file("/" + path[len("file:"):].lstrip("/"))
+            return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
         # Spark lists buckets as s3a: or s3n:, the file system library knows them as s3:.
         scheme, _, rest = path.partition(":")
-        fs, inner = pafs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else path)
+        return pafs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else path)
+
+    return locate
+
+
+def _opener():
+    """A function opening a storage path as a seekable file."""
+    locate = storage_locator()
+
+    def open_path(path: str):
+        fs, inner = locate(path)
         return fs.open_input_file(inner)
 
     return open_path

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bikeflow.plans import loads
 from bikeflow.sources.catalog import Warehouse
-from bikeflow.sources.zip_archives import list_archives, list_members
+from bikeflow.sources.zip_archives import list_archives, list_members, storage_locator
 from tests.test_member_loads import LISTING, MEMBERS
 
 
@@ -65,3 +65,9 @@ def test_history_from_files_equals_history_from_member_table(spark, tmp_path):
     from_table = loads.load_history(warehouse, objects, members, table="raw.from_table")
     assert sorted(from_files.collect()) == sorted(from_table.collect())
     assert from_files.count() == 8
+
+
+def test_bucket_paths_as_spark_lists_them_are_understood():
+    # The region in the path saves asking the bucket for it.
+    fs, path = storage_locator()("s3a://bucket/tripdata/202604-trips.zip?region=us-east-1")
+    assert fs.type_name == "s3" and path == "bucket/tripdata/202604-trips.zip"
