@@ -1,8 +1,10 @@
 """The main text of web pages.
 
 What a page repeats from its site is not its own text. Each container element
-is hashed with all it holds; those hashes are counted over all pages of a
-host, and containers that many of them share are deleted. Elements that are
+is hashed with all it holds; those hashes are counted over the pages of a
+host, and containers that many of them share are deleted. Pages count once for
+each different text around the container, so an article that stands under many
+addresses is not taken for a template. Elements that are
 never part of an article, such as menus and adverts, go by their tag, class or
 role, even if each page has its own.
 """
@@ -78,8 +80,7 @@ class _Reader(HTMLParser):
                 if element.tag in TEMPLATE_TAGS and not element.dropped and not element.has_main:
                     held = " ".join("".join(self.pieces[element.at :]).split())
                     if held:
-                        digest = blake2b(f"{element.tag} {held}".encode("utf-8", "replace"), digest_size=8).digest()
-                        self.templates.append((int.from_bytes(digest, "big", signed=True), element.at, len(self.pieces)))
+                        self.templates.append((_digest(f"{element.tag} {held}"), element.at, len(self.pieces)))
                 if element.tag == tag:
                     break
 
@@ -109,12 +110,29 @@ def read_page(html: str) -> list[tuple[str, list[int]]]:
     return runs
 
 
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def _surroundings(runs: list[tuple[str, list[int]]]) -> tuple[int, list[dict]]:
+    """A hash of a page's text, and for each container one of the text outside it."""
+    signed = lambda total: (total + (1 << 63)) % (1 << 64) - (1 << 63)
+    held: dict[int, int] = {}
+    whole = 0
+    for text, within in runs:
+        digest = _digest(text)
+        whole += digest
+        for container in set(within):
+            held[container] = held.get(container, 0) + digest
+    return signed(whole), [{"container": c, "around": signed(whole - digest)} for c, digest in held.items()]
+
+
 def main_texts(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
     """Extract the article of every page.
 
     Reads ``page_id``, ``url`` and ``html``; returns ``page_id``, ``url`` and
-    ``text``. A container is deleted if at least ``min_pages`` pages of its host, and
-    the share ``min_share`` of them, have it. Character references are decoded,
+    ``text``. A container is deleted if at least ``min_pages`` pages of its host that
+    differ outside it, and the share ``min_share`` of the host's different pages, have it. Character references are decoded,
     and white space, as well as the border between two blocks, becomes one
     space. If a page marks its article, only that counts. Null or empty pages have an empty text; pages
     without a host in their address are counted together.
@@ -122,16 +140,23 @@ def main_texts(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) ->
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     keyed = pages.select("page_id", "url", host.alias("host"), F.xxhash64("page_id", "url", "html").alias("row_key"), "html")
     run_kind = pa.list_(pa.struct([("text", pa.string()), ("within", pa.list_(pa.int64()))]))
+    container_kind = pa.list_(pa.struct([("container", pa.int64()), ("around", pa.int64())]))
+    given = ["page_id", "url", "host", "row_key"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = [[{"text": text, "within": within} for text, within in read_page(html.as_py() or "")] for html in batch["html"]]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("page_id", "url", "host", "row_key")), pa.array(runs, run_kind)], ["page_id", "url", "host", "row_key", "runs"])
-
-    parsed = stored(keyed.mapInArrow(read, "page_id long, url string, host string, row_key long, runs array<struct<text: string, within: array<long>>>"), "pages")
-    held = parsed.select("host", "row_key", F.explode(F.array_distinct(F.flatten("runs.within"))).alias("container"))
-    sizes = parsed.groupBy("host").agg((F.count("*") * min_share).alias("enough"))
-    templates = held.groupBy("host", "container").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages).join(sizes, "host").where("n >= enough")
+            pages = [read_page(html.as_py() or "") for html in batch["html"]]
+            runs = [[{"text": text, "within": within} for text, within in page] for page in pages]
+            whole, containers = zip(*map(_surroundings, pages), strict=True) if pages else ((), ())
+            columns = [pa.array(runs, run_kind), pa.array(whole, pa.int64()), pa.array(containers, container_kind)]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in given), *columns], [*given, "runs", "whole", "containers"])
+
+    kinds = "page_id long, url string, host string, row_key long, runs array<struct<text: string, within: array<long>>>, whole long, containers array<struct<container: long, around: long>>"
+    parsed = stored(keyed.mapInArrow(read, kinds), "pages")
+    held = parsed.select("host", "row_key", F.inline("containers"))
+    sizes = parsed.select("host", "whole").distinct().groupBy("host").agg((F.count("*") * min_share).alias("enough"))
+    different = held.select("host", "container", "around").distinct()
+    templates = different.groupBy("host", "container").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages).join(sizes, "host").where("n >= enough")
     deleted = held.join(templates, ["host", "container"]).groupBy("row_key").agg(F.collect_set("container").alias("deleted"))
     own = F.filter("runs", lambda run: ~F.arrays_overlap(run["within"], F.coalesce("deleted", F.array().cast("array<long>"))))
     return parsed.join(deleted, "row_key", "left").select("page_id", "url", F.array_join(F.transform(own, lambda run: run["text"]), " ").alias("text"))

@@ -19,6 +19,13 @@ def test_site_templates_go(spark):
     assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_copies_of_one_article_keep_their_text(spark):
+    article = "<article><h1>Bridge opens</h1><div>The new bridge opened today.</div></article>"
+    rows = [(i, f"https://a.example/{i}", article if i < 8 else f"<article><p>Text {i}</article>") for i in range(20)]
+    got = {r["page_id"]: r["text"] for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {got[i] for i in range(8)} == {"Bridge opens The new bridge opened today."} and got[8] == "Text 8"
+
+
 def test_broken_and_long_markup():
     assert " ".join(t for t, _ in read_page("</div><p>a</b><p>b</p></p><<x")).startswith("a b")
     assert read_page("<p>" + "word " * 50000)[0][0].count("word") == 50000
