@@ -5,6 +5,8 @@ arrays of hashed n-grams, with one column of log-probabilities per language,
 so a text is scored under all languages by one lookup per character. The
 language with the lowest cross-entropy per character wins. A text is rejected
 if its cross-entropy lies outside what labelled texts of that language show.
+Chance evens out over a long text, but its topic, names and style do not, so
+the range does not narrow beyond the usual length of the labelled texts.
 """
 
 from __future__ import annotations
@@ -51,6 +53,7 @@ class LanguageModels:
         self.floor = -np.log(1 << CODE_BITS)
         self.usual = np.full(len(languages), np.inf)
         self.spread = np.zeros(len(languages))
+        self.length = np.ones(len(languages))
         if not languages:
             return
         own = [(grams[language == i], counts[language == i]) for i in range(len(languages))]
@@ -137,7 +140,9 @@ def train_language_models(labelled: DataFrame, texts_per_language: int = 2000):
         own = checks[checks["lang"] == language]
         if len(own) > 1:
             models.usual[i] = np.average(own["cross_entropy"], weights=own["n_chars"])
-            # A mean over n characters varies with the root of n.
+            # Up to the mean length, the mean over n characters is taken to vary with the root of n. From there on the
+            # deviation stays what it is between whole texts, as how much of it is chance isn't known.
+            models.length[i] = own["n_chars"].mean()
             models.spread[i] = np.sqrt(np.mean((own["cross_entropy"] - models.usual[i]) ** 2 * own["n_chars"]))
     return context.broadcast(models)
 
@@ -163,7 +168,7 @@ def language_of(models, text: Column | str) -> Column:
             best = entropy.argmin(axis=1)
             least = entropy[np.arange(len(best)), best]
             score = 1 / np.exp(np.maximum((least[:, None] - entropy) * sizes[:, None], -700)).sum(axis=1)
-            accepted = letters & (least <= model.usual[best] + REJECT_AT * model.spread[best] / np.sqrt(sizes))
+            accepted = letters & (least <= model.usual[best] + REJECT_AT * model.spread[best] / np.sqrt(np.minimum(sizes, model.length[best])))
             names = np.where(letters, np.array(model.languages, dtype=object)[best], UNDETERMINED)
             columns = [pa.array(names, pa.string()), pa.array(np.where(letters, score, 0.0)), pa.array(accepted), pa.array(least, mask=~letters), pa.array(sizes.astype(np.int64))]
             parts.append(pa.StructArray.from_arrays(columns, fields=list(kind)))

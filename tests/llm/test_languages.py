@@ -33,6 +33,22 @@ def test_held_out_accuracy_and_rejection(spark, models):
     assert [r["accepted"] for r in got if r["lang"] == "junk"] == [False]
 
 
+def test_long_texts_on_one_topic_are_accepted(spark):
+    """Each made-up text prefers some words of its language, however long it is."""
+    rng = random.Random(4)
+
+    def text(lang, size):
+        words = WORDS[lang].split()
+        weights = [rng.random() ** 2 for _ in words]
+        return " ".join(rng.choices(words, weights, k=size))
+
+    models = train_language_models(spark.createDataFrame([(lang, text(lang, rng.randrange(20, 100))) for lang in WORDS for _ in range(300)], "lang string, text string"))
+    long = [(lang, text(lang, size)) for lang in WORDS for size in (20_000, 60_000, 200_000) for _ in range(4)]
+    junk = [("junk", "xqzkj vvwq zzxkq jjqx kxzq wwvkj " * 9000)]
+    got = spark.createDataFrame(long + junk, "lang string, text string").select("lang", language_of(models, "text")["accepted"].alias("accepted")).collect()
+    assert all(r["accepted"] == (r["lang"] != "junk") for r in got)
+
+
 def test_probabilities_of_each_context_add_up(models):
     model: LanguageModels = models.value
     codes = np.unique(model.keys[0])
