@@ -115,16 +115,19 @@ def _digest(text: str) -> int:
 
 
 def _surroundings(runs: list[tuple[str, list[int]]]) -> tuple[int, list[dict]]:
-    """A hash of a page's text, and for each container one of the text outside it."""
+    """A hash of a page's text, and for each container one of the text outside it and whether that is the longer part."""
     signed = lambda total: (total + (1 << 63)) % (1 << 64) - (1 << 63)
     held: dict[int, int] = {}
+    sizes: dict[int, int] = {}
     whole = 0
     for text, within in runs:
         digest = _digest(text)
         whole += digest
         for container in set(within):
             held[container] = held.get(container, 0) + digest
-    return signed(whole), [{"container": c, "around": signed(whole - digest)} for c, digest in held.items()]
+            sizes[container] = sizes.get(container, 0) + len(text)
+    size = sum(len(text) for text, _ in runs)
+    return signed(whole), [{"container": c, "around": signed(whole - digest), "minor": 2 * sizes[c] <= size} for c, digest in held.items()]
 
 
 def main_texts(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
@@ -132,7 +135,9 @@ def main_texts(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) ->
 
     Reads ``page_id``, ``url`` and ``html``; returns ``page_id``, ``url`` and
     ``text``. A container is deleted if at least ``min_pages`` pages of its host that
-    differ outside it, and the share ``min_share`` of the host's different pages, have it. Character references are decoded,
+    differ outside it have it. It must also be at most half the text of that many of them,
+    or stand on the share ``min_share`` of the host's different pages: otherwise it
+    may be an article published several times under other headings. Character references are decoded,
     and white space, as well as the border between two blocks, becomes one
     space. If a page marks its article, only that counts. Null or empty pages have an empty text; pages
     without a host in their address are counted together.
@@ -140,7 +145,7 @@ def main_texts(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) ->
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     keyed = pages.select("page_id", "url", host.alias("host"), F.xxhash64("page_id", "url", "html").alias("row_key"), "html")
     run_kind = pa.list_(pa.struct([("text", pa.string()), ("within", pa.list_(pa.int64()))]))
-    container_kind = pa.list_(pa.struct([("container", pa.int64()), ("around", pa.int64())]))
+    container_kind = pa.list_(pa.struct([("container", pa.int64()), ("around", pa.int64()), ("minor", pa.bool_())]))
     given = ["page_id", "url", "host", "row_key"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,12 +156,13 @@ def main_texts(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) ->
             columns = [pa.array(runs, run_kind), pa.array(whole, pa.int64()), pa.array(containers, container_kind)]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in given), *columns], [*given, "runs", "whole", "containers"])
 
-    kinds = "page_id long, url string, host string, row_key long, runs array<struct<text: string, within: array<long>>>, whole long, containers array<struct<container: long, around: long>>"
+    kinds = "page_id long, url string, host string, row_key long, runs array<struct<text: string, within: array<long>>>, whole long, containers array<struct<container: long, around: long, minor: boolean>>"
     parsed = stored(keyed.mapInArrow(read, kinds), "pages")
     held = parsed.select("host", "row_key", F.inline("containers"))
     sizes = parsed.select("host", "whole").distinct().groupBy("host").agg((F.count("*") * min_share).alias("enough"))
-    different = held.select("host", "container", "around").distinct()
-    templates = different.groupBy("host", "container").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages).join(sizes, "host").where("n >= enough")
+    different = held.select("host", "container", "around", "minor").distinct()
+    counted = different.groupBy("host", "container").agg(F.count("*").alias("n"), F.count_if("minor").alias("n_minor")).where(F.col("n") >= min_pages)
+    templates = counted.join(sizes, "host").where((F.col("n_minor") >= min_pages) | (F.col("n") >= F.col("enough")))
     deleted = held.join(templates, ["host", "container"]).groupBy("row_key").agg(F.collect_set("container").alias("deleted"))
     own = F.filter("runs", lambda run: ~F.arrays_overlap(run["within"], F.coalesce("deleted", F.array().cast("array<long>"))))
     return parsed.join(deleted, "row_key", "left").select("page_id", "url", F.array_join(F.transform(own, lambda run: run["text"]), " ").alias("text"))

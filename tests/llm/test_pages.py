@@ -26,6 +26,15 @@ def test_copies_of_one_article_keep_their_text(spark):
     assert {got[i] for i in range(8)} == {"Bridge opens The new bridge opened today."} and got[8] == "Text 8"
 
 
+def test_a_box_of_one_section_goes_on_a_large_host(spark):
+    """An article under several headings stays, though it recurs as often as the box."""
+    box, story = "<div>Join our readers</div>", "<div>The new bridge opened today and many came to see it.</div>"
+    held = lambda i: box if i < 6 else story if i < 12 else ""
+    rows = [(i, f"https://a.example/{i}", f"<article><p>Text number {i} of the site{held(i)}</article>") for i in range(200)]
+    got = {r["page_id"]: r["text"] for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == "Text number 3 of the site" and got[9].endswith("many came to see it.")
+
+
 def test_broken_and_long_markup():
     assert " ".join(t for t, _ in read_page("</div><p>a</b><p>b</p></p><<x")).startswith("a b")
     assert read_page("<p>" + "word " * 50000)[0][0].count("word") == 50000
