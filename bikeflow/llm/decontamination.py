@@ -1,13 +1,13 @@
 """Benchmark items that occur in documents, exactly or slightly changed.
 
 Documents are compared with an item through windows of exactly its number of
-words. Each window and item has a 64-bit SimHash of its words. Fingerprints
-are cut into one block more than the search radius, so two of them within the
-radius agree in at least one block; looking up blocks therefore finds every
-such pair. The weighted similarity of the shingles then decides.
+words. The weighted similarity of their shingles decides.
 
-A match needs common shingles, so windows without any shingle of the
-benchmark are passed over before they are fingerprinted.
+The search is exact. A match holds shingles of the item with at least the
+share ``similarity`` of the item's weight, so it can't do without all of the
+item's rarest shingles whose weight exceeds the rest. Only those lead from a
+document to an item. Running sums over the common shingles then leave the
+windows that hold enough of them, and these are compared in full.
 """
 
 from __future__ import annotations
@@ -21,16 +21,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bikeflow.llm.words import Alphabet, mix, text_slices, words_of
+from bikeflow.llm.words import Alphabet, text_slices, words_of
 
 #: Most characters of benchmark text compared in one pass over the documents.
 PASS_CHARS = 16 << 20
 FILTER_BITS = 22
+#: More than sums of weights lose to rounding.
+ROUNDING = 1e-9
 _alnum = [*range(48, 58), *range(65, 91), *range(97, 123)]
 SEPARATORS = bytes(b for b in range(128) if b not in _alnum)
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, words: int = 5, radius: int = 11) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, words: int = 5) -> DataFrame:
     """Find the benchmark items that stand in documents.
 
     Reads ``doc_id`` and ``text`` of ``docs``, ``item_id`` and ``text`` of
@@ -51,18 +53,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     found = []
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(Index(rows, words, radius))
-        found.append(_search(docs.select("doc_id", "text"), index, similarity))
+        index = docs.sparkSession.sparkContext.broadcast(Index(rows, words, similarity))
+        found.append(_search(docs.select("doc_id", "text"), index))
     return reduce(DataFrame.unionAll, found)
 
 
-def _search(docs: DataFrame, index, similarity: float) -> DataFrame:
+def _search(docs: DataFrame, index) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in text_slices(batch["text"]):
                 best = {}
                 for row, item, alike, start, length in index.value.matches(texts):
-                    if alike >= similarity and (-alike, start) < best.get((row, item), (0, 0))[:2]:
+                    if (-alike, start) < best.get((row, item), (0, 0))[:2]:
                         best[row, item] = (-alike, start, length)
                 rows = [(batch["doc_id"][at + row].as_py(), item, -alike, start, length) for (row, item), (alike, start, length) in best.items()]
                 columns = list(zip(*rows, strict=True)) or [()] * 5
@@ -75,65 +77,67 @@ SCHEMA = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("similarit
 
 
 class Index:
-    """Benchmark items by length, with their fingerprints and shingle weights."""
+    """Benchmark items with their weighted shingles, found by the rare ones."""
 
-    def __init__(self, items: pa.Table, words: int, radius: int):
-        self.words, self.radius = words, radius
-        self.items = {}
-        shingles = []
+    def __init__(self, items: pa.Table, words: int, similarity: float):
+        self.words, self.least = words, similarity
+        self.items = []
         for at, texts in text_slices(items["text"]):
             read = _read(texts)
             grams, begins = read.grams(words)
             for row in range(len(texts)):
                 own = np.unique(grams[begins[row] : begins[row + 1]])
                 if len(own):
-                    hashes = read.hashes[read.first[row] : read.first[row + 1]]
-                    mark = _fingerprints(hashes, np.zeros(1, dtype=np.int64), len(hashes))[0]
-                    self.items.setdefault(len(hashes), []).append((items["item_id"][at + row].as_py(), mark, own))
-                    shingles.append(own)
-        self.shingles, counts = np.unique(np.concatenate(shingles or [np.zeros(0, np.uint64)]), return_counts=True)
-        self.rare = 1 + np.log(max(1, len(shingles)))
+                    self.items.append((items["item_id"][at + row].as_py(), int(begins[row + 1] - begins[row]), own))
+        self.shingles, counts = np.unique(np.concatenate([own for *_, own in self.items] or [np.zeros(0, np.uint64)]), return_counts=True)
+        self.rare = 1 + np.log(max(1, len(self.items)))
         self.weights = self.rare - np.log(counts)
-        self.marks = {n: np.array([mark for _, mark, _ in own], dtype=np.uint64) for n, own in self.items.items()}
         self.filter = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.filter[self.shingles >> np.uint64(64 - FILTER_BITS)] = True
-
-    def _known(self, shingles: np.ndarray) -> np.ndarray:
-        return np.isin(shingles, self.shingles)
+        leads = []
+        for *_, own in self.items:
+            at = np.searchsorted(self.shingles, own)
+            at = at[np.argsort(-self.weights[at], kind="stable")]
+            weight = np.cumsum(self.weights[at])
+            leads.append(at[: 1 + np.searchsorted(weight, (1 - similarity) * weight[-1] + ROUNDING, side="right")])
+        owner = np.repeat(np.arange(len(leads)), [len(lead) for lead in leads])
+        lead = np.concatenate(leads or [np.zeros(0, np.int64)])
+        order = np.argsort(lead, kind="stable")
+        self.led = owner[order]
+        self.leads = np.searchsorted(lead[order], np.arange(len(self.shingles) + 1))
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
-        """Row, item, similarity, first word and length of each window close to an item."""
+        """Row, item, similarity, first word and length of each window similar enough to an item."""
         if not self.items:
             return
-        read = _read(texts)
-        grams, begins = read.grams(self.words)
+        grams, begins = _read(texts).grams(self.words)
         hits = np.flatnonzero(self.filter[grams >> np.uint64(64 - FILTER_BITS)])
-        hits = hits[self._known(grams[hits])]
-        if not len(hits):
-            return
-        row = np.searchsorted(begins, hits, side="right") - 1
-        hits = hits - begins[row] + read.first[row]
-        # Only words that share a window with a known shingle matter. Runs of them are put side by side.
-        longest = max(self.items)
-        edges = np.zeros(len(read.hashes) + 1, dtype=np.int64)
-        np.add.at(edges, np.maximum(hits - longest, read.first[row]), 1)
-        np.add.at(edges, np.minimum(hits + longest, read.first[row + 1]), -1)
-        near = np.flatnonzero(np.cumsum(edges[:-1]))
-        owner = np.searchsorted(read.first, near, side="right") - 1
-        run = np.cumsum(np.concatenate([[0], (np.diff(near) > 1) | (np.diff(owner) > 0)]))
-        known = np.zeros(len(read.hashes), dtype=np.int64)
-        known[hits] = 1
-        known = np.concatenate([[0], np.cumsum(known[near])])
-        hashes = read.hashes[near]
-        for length, items in self.items.items():
-            start = np.arange(len(near) - length + 1)
-            start = start[(run[start] == run[start + length - 1]) & (known[start + length - self.words + 1] > known[start])]
-            if len(start):
-                for window, item in _within(_fingerprints(hashes, start, length), self.marks[length], self.radius):
-                    first, text = near[start[window]], owner[start[window]]
-                    at = begins[text] + first - read.first[text]
-                    alike = self._similarity(np.unique(grams[at : at + length - self.words + 1]), items[item][2])
-                    yield int(text), items[item][0], alike, int(first - read.first[text]), length
+        at = np.minimum(np.searchsorted(self.shingles, grams[hits]), len(self.shingles) - 1)
+        known = self.shingles[at] == grams[hits]
+        hits, at = hits[known], at[known]
+        bounds = np.searchsorted(hits, begins)
+        for row in np.flatnonzero(np.diff(bounds)):
+            own, found = (part[bounds[row] : bounds[row + 1]] for part in (hits, at))
+            text = grams[begins[row] : begins[row + 1]]
+            seen = np.unique(found)
+            for item in np.unique(np.concatenate([self.led[self.leads[k] : self.leads[k + 1]] for k in seen])):
+                item_id, size, shingles = self.items[item]
+                for start in self._starts(own - begins[row], found, size, shingles, len(text)):
+                    alike = self._similarity(np.unique(text[start : start + size]), shingles)
+                    if alike >= self.least - ROUNDING:
+                        yield int(row), item_id, alike, int(start), size + self.words - 1
+
+    def _starts(self, places: np.ndarray, found: np.ndarray, size: int, shingles: np.ndarray, end: int) -> np.ndarray:
+        """Where windows of ``size`` shingles begin that may hold enough of the item's weight."""
+        common = np.isin(found, np.searchsorted(self.shingles, shingles))
+        places = places[common]
+        sums = np.concatenate([[0], np.cumsum(self.weights[found[common]])])
+        # All windows with a common shingle, each taken from the first one that it holds.
+        low = np.maximum(places - size + 1, np.concatenate([[0], places[:-1] + 1]))
+        counts = np.maximum(np.minimum(places, end - size) - low + 1, 0)
+        starts = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
+        held = sums[np.searchsorted(places, starts + size)] - sums[np.searchsorted(places, starts)]
+        return starts[held >= self.least * self._weight(shingles) - ROUNDING]
 
     def _similarity(self, a: np.ndarray, b: np.ndarray) -> float:
         both = self._weight(np.intersect1d(a, b, assume_unique=True))
@@ -146,26 +150,3 @@ class Index:
 
 def _read(texts: pa.Array):
     return words_of(pc.utf8_lower(texts), Alphabet(SEPARATORS))
-
-
-def _fingerprints(hashes: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
-    """The SimHash of ``length`` words from each start."""
-    bits = np.unpackbits(mix(hashes, 3).view(np.uint8).reshape(-1, 8), axis=1).astype(np.int32)
-    sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(bits, axis=0, dtype=np.int32)])
-    return np.packbits(2 * (sums[start + length] - sums[start]) > length, axis=1).view(np.uint64).ravel()
-
-
-def _within(windows: np.ndarray, items: np.ndarray, radius: int) -> list[tuple[int, int]]:
-    """All pairs of a window and an item whose fingerprints differ in at most ``radius`` bits."""
-    found = set()
-    cuts = np.linspace(0, 64, radius + 2).astype(int)
-    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-        block = lambda marks: (marks >> np.uint64(low)) & np.uint64((1 << int(high - low)) - 1)
-        order = np.argsort(block(items), kind="stable")
-        values = block(items)[order]
-        left, right = (np.searchsorted(values, block(windows), side=side) for side in ("left", "right"))
-        window = np.repeat(np.arange(len(windows)), right - left)
-        item = order[np.arange(len(window)) - np.repeat(np.cumsum(right - left) - right, right - left)]
-        close = np.bitwise_count(windows[window] ^ items[item]) <= radius
-        found.update(zip(window[close].tolist(), item[close].tolist(), strict=True))
-    return sorted(found)

@@ -45,6 +45,20 @@ def test_equals_comparison_of_all_windows(spark):
     assert sorted((*r[:2], round(r[2], 6), *r[3:]) for r in got.collect()) == expected and len(expected) > 40
 
 
+def test_finds_every_window_at_the_least_similarity(spark):
+    """Items of made-up words whose last words are changed as far as the similarity allows."""
+    rng = random.Random(6)
+    say = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    items, docs = [], []
+    for i in range(400):
+        words = say(rng.choice([13, 22, 31, 50]))
+        items.append((i, " ".join(words)))
+        changed = (len(words) - 4) // 9
+        docs.append((i, " ".join(say(20) + words[: len(words) - changed] + say(20 + changed))))
+    got = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in got.collect()) == [(i, i) for i in range(400)]
+
+
 def test_empty_tables_and_repeated_rows(spark):
     item = "one two three four five six seven"
     docs = spark.createDataFrame([(1, f"so {item} then", 5), (1, f"so {item} then", 5), (None, item, 6)], "doc_id long, text string, item_id long")
