@@ -30,13 +30,18 @@ FILTER_BITS = 22
 ROUNDING = 1e-9
 _alnum = [*range(48, 58), *range(65, 91), *range(97, 123)]
 SEPARATORS = bytes(b for b in range(128) if b not in _alnum)
+#: Punctuation, symbols and white space beyond ASCII.
+OTHER_SEPARATORS = r"[^\x00-\x{7F}\PP]|[^\x00-\x{7F}\PS]|[^\x00-\x{7F}\PZ]|[\x{85}\x{200B}\x{FEFF}]"
+#: Characters of scripts written without spaces, with the marks that belong to them.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]\pM*)"
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, words: int = 5) -> DataFrame:
     """Find the benchmark items that stand in documents.
 
     Reads ``doc_id`` and ``text`` of ``docs``, ``item_id`` and ``text`` of
-    ``benchmark``. Case, punctuation and spacing don't matter. Similarity is
+    ``benchmark``. Case, punctuation and spacing don't matter; in scripts written
+    without spaces, each character counts as a word. Similarity is
     the weighted Jaccard similarity of distinct runs of ``words`` words; runs
     that few items have weigh more. Returns one row for each document row and
     item that match: ``doc_id``, ``item_id``, ``similarity``, and where the
@@ -149,4 +154,7 @@ class Index:
 
 
 def _read(texts: pa.Array):
-    return words_of(pc.utf8_lower(texts), Alphabet(SEPARATORS))
+    lowered = pc.utf8_lower(texts)
+    if not pc.all(pc.string_is_ascii(lowered)).as_py():
+        lowered = pc.replace_substring_regex(pc.replace_substring_regex(lowered, OTHER_SEPARATORS, " "), UNSPACED, r" \1 ")
+    return words_of(lowered, Alphabet(SEPARATORS))

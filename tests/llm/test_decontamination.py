@@ -59,6 +59,14 @@ def test_finds_every_window_at_the_least_similarity(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in got.collect()) == [(i, i) for i in range(400)]
 
 
+def test_words_of_any_script(spark):
+    english = "he said that the well known bridge over the river is closed today"
+    items = [(1, english), (2, "今天天气很好我们去公园散步"), (3, "วันนี้อากาศดีมากเราไปเดินเล่น")]
+    docs = [(1, "“" + english.replace("well known", "well—known").replace(" river", "\u00a0river…") + "”"), (2, "他说：今天天气很好，我们去公园散步。"), (3, "และวันนี้อากาศดีมากเราไปเดินเล่นกัน")]
+    got = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"], r["similarity"]) for r in got.collect()) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)]
+
+
 def test_empty_tables_and_repeated_rows(spark):
     item = "one two three four five six seven"
     docs = spark.createDataFrame([(1, f"so {item} then", 5), (1, f"so {item} then", 5), (None, item, 6)], "doc_id long, text string, item_id long")
