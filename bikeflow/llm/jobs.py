@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bikeflow.llm.alignment import align_tokens
 from bikeflow.llm.chat import format_conversations, read_conversations
 from bikeflow.llm.decontamination import benchmark_matches
 from bikeflow.llm.languages import language_of, train_language_models
+from bikeflow.llm.licenses import license_notices
 from bikeflow.llm.lines import without_repeated_lines
 from bikeflow.llm.mixing import mixed_order
 from bikeflow.llm.near_duplicates import near_duplicate_groups
@@ -83,3 +85,31 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The 20 nearest vectors to every twentieth one."""
     vectors = read_table(spark, base, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def aligned_tokenizers(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two vocabularies in TOKENIZER_DIR cover each document together, as a digest."""
+    a_file, b_file = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = align_tokens(read_table(spark, base, "documents"), a_file, b_file)
+    digest = F.when(F.col("alignment") == "", "").otherwise(F.sha2("alignment", 256))
+    return aligned.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def documents_with_license_notices(spark: SparkSession, base: str) -> DataFrame:
+    """The licence notices of every document: their number, place and labels."""
+    found = license_notices(read_table(spark, base, "documents"))
+    phrases = F.filter("notices", lambda n: n["is_phrase"])
+
+    def labels(notices):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(F.transform(phrases, lambda n: n["word"])).alias("first_word"),
+        F.array_max(F.transform(phrases, lambda n: n["word"])).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda n: n["share"])), F.lit(0.0)).alias("score"),
+    )
