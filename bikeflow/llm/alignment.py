@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +29,22 @@ from bikeflow.llm.words import text_slices
 
 #: Parts of texts whose alignments a task remembers at most before it starts afresh.
 REMEMBERED = 1 << 18
+#: Parts that are encoded at once.
+AT_ONCE = 1 << 12
 SPACE_MARK = "▁"
 
 _part_end = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
 
 
+class Part(NamedTuple):
+    """The alignment of one part of a text, ready to be joined with others."""
+
+    n_a: int
+    n_b: int
+    text: str
+    links: bytes
+
+
 class TokenizerPair:
     """A byte-level tokenizer (``a``) beside a sentencepiece model that adds a space to the text (``b``)."""
 
@@ -70,43 +81,63 @@ class TokenizerPair:
         pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
         return [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE_MARK, " ").encode() for i, piece in pieces]
 
-    def align(self, parts: list[str]) -> Iterator[tuple[list[int], list[int], list[int], list[int]] | None]:
-        """Ids and end offsets (in bytes of a space and the part) of both tokenizers' tokens; None where their bytes are not those of the text."""
-        ours = self.a.encode_batch([" " + part for part in parts], add_special_tokens=False)
-        theirs = self.b.encode(parts, return_type="proto", num_threads=1)
-        for part, a, b in zip(parts, ours, theirs, strict=True):
-            a_ids, b_ids = a.ids, [p.id for p in b.pieces]
-            a_parts, b_parts = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-            if not b"".join(a_parts) == b"".join(b_parts) == b" " + part.encode():
-                yield None
-            elif part.isascii():
-                yield a_ids, b_ids, [end for _, end in a.offsets], [p.end + 1 for p in b.pieces]
-            else:
-                yield a_ids, b_ids, list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
-
-
-def common_groups(a_ids: list[int], b_ids: list[int], a_ends: list[int], b_ends: list[int]) -> list[tuple[list[int], list[int]]]:
-    """The smallest runs of tokens of both sides that cover the same bytes."""
-    groups, a_from, b_from, j = [], 0, 0, 0
-    for i, end in enumerate(a_ends):
-        while b_ends[j] < end:
-            j += 1
-        if b_ends[j] == end:
-            groups.append((a_ids[a_from : i + 1], b_ids[b_from : j + 1]))
-            a_from, b_from = i + 1, j + 1
-    return groups
-
-
-class _Part:
-    """The alignment of one part, ready to be joined with others."""
-
-    __slots__ = ("links", "n_a", "n_b", "text")
-
-    def __init__(self, ids: tuple, size_b: int):
-        groups = common_groups(*ids)
-        self.n_a, self.n_b = len(ids[0]), len(ids[1])
-        self.text = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
-        self.links = np.array([a[-1] * size_b + b[-1] for a, b in groups], dtype=np.int64).tobytes()
+    @cached_property
+    def decimals(self) -> list[str]:
+        """Every id as text with what follows it: inside and at the end of a group, first those of ``a``, then those of ``b``."""
+        a_ids, b_ids = range(len(self.a_sizes)), range(len(self.b_sizes))
+        return [f"{i}{after}" for ids, separators in ((a_ids, ",|"), (b_ids, ",;")) for after in separators for i in ids]
+
+    @cached_property
+    def a_sizes(self) -> np.ndarray:
+        return np.array([len(self.a_bytes.get(i, b"")) for i in range(max(self.a_bytes) + 1)])
+
+    @cached_property
+    def b_sizes(self) -> np.ndarray:
+        return np.array([len(b) for b in self.b_bytes])
+
+    def align(self, parts: list[str]) -> list[Part | None]:
+        """Align each part by itself; None if the bytes of its tokens are not those of the text."""
+        text = "".join([f" {part}" for part in parts])
+        data = text.encode()
+        a = self.a.encode(text, add_special_tokens=False)
+        b = [(p.id, p.end) for p in self.b.encode(text[1:], return_type="proto").pieces]
+        a_ids, b_ids = np.array(a.ids), np.array([i for i, _ in b])
+        if not b"".join([self.a_bytes[i] for i in a.ids]) == b"".join([self.b_bytes[i] for i, _ in b]) == data:
+            half = len(parts) // 2
+            return self.align(parts[:half]) + self.align(parts[half:]) if half else [None]
+        characters = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80), len(data))
+        a_ends = refined_ends(characters[[end for _, end in a.offsets]], self.a_sizes[a_ids])
+        b_ends = refined_ends(np.array([end for _, end in b]) + 1, self.b_sizes[b_ids])
+        _, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
+
+        # Tokens in the order in which they are written: those of ``a`` and then those of ``b`` for each group.
+        written = np.empty(len(a_ids) + len(b_ids), dtype=np.int64)
+        a_group, b_group = (np.searchsorted(last, np.arange(len(ids))) for last, ids in ((a_last, a_ids), (b_last, b_ids)))
+        a_closes, b_closes = np.zeros(len(a_ids), dtype=np.int64), np.zeros(len(b_ids), dtype=np.int64)
+        a_closes[a_last] = b_closes[b_last] = 1
+        written[np.arange(len(a_ids)) + np.append(0, b_last + 1)[a_group]] = a_ids + a_closes * len(self.a_sizes)
+        written[np.arange(len(b_ids)) + a_last[b_group] + 1] = b_ids + b_closes * len(self.b_sizes) + 2 * len(self.a_sizes)
+        decimals = [self.decimals[i] for i in written.tolist()]
+        links = a_ids[a_last] * len(self.b_sizes) + b_ids[b_last]
+
+        ends = np.cumsum([len(part.encode()) + 1 for part in parts])
+        cuts = [np.append(0, np.searchsorted(own, ends, side="right")).tolist() for own in (a_ends, b_ends, a_ends[a_last])]
+        bounds = zip(*(pair for cut in cuts for pair in (cut[:-1], cut[1:])), strict=True)
+        return [Part(a1 - a0, b1 - b0, "".join(decimals[a0 + b0 : a1 + b1])[:-1], links[g0:g1].tobytes()) for a0, a1, b0, b1, g0, g1 in bounds]
+
+
+def refined_ends(coarse: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where tokens end, in bytes, given the ends of their spans and the number of their own bytes.
+
+    A span is exact if no other ends at the same place. Tokens that share a
+    character are counted on, by their bytes, from the last exact end.
+    """
+    alone = np.append(coarse[1:] != coarse[:-1], True)
+    alone[1:] &= coarse[1:] != coarse[:-1]
+    total = np.cumsum(sizes)
+    exact = np.maximum.accumulate(np.where(alone, np.arange(len(coarse)), -1))
+    base = np.where(exact < 0, 0, coarse[exact] - total[exact])
+    return np.where(alone, coarse, base + total)
 
 
 ALIGNED = "doc_id long, n_a long, n_b long, alignment string, links array<long>"
@@ -132,15 +163,18 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     pair = docs.sparkSession.sparkContext.broadcast(TokenizerPair(a_file, b_file))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, _Part | None] = {}
-        size_b = len(pair.value.b_bytes)
+        known: dict[str, Part | None] = {}
         for batch in batches:
             for row, texts in text_slices(batch["text"]):
                 split = [_part_end.split(text) if text else [] for text in texts.to_pylist()]
                 if len(known) > REMEMBERED:
                     known.clear()
-                new = list(set().union(*split).difference(known))
-                known.update((part, ids and _Part(ids, size_b)) for part, ids in zip(new, pair.value.align(new), strict=True))
+                new = set().union(*split).difference(known)
+                # Only the last part of a text can end in white space, which would run into the next part.
+                open_ = [part for part in new if part[-1].isspace()]
+                new = list(new.difference(open_))
+                for some in [new[i : i + AT_ONCE] for i in range(0, len(new), AT_ONCE)] + [[part] for part in open_]:
+                    known.update(zip(some, pair.value.align(some), strict=True))
                 found = [[known[part] for part in parts] for parts in split]
                 found = [[] if None in parts else parts for parts in found]
                 links = [b"".join([p.links for p in parts]) for parts in found]
