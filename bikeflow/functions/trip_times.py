@@ -45,3 +45,8 @@ def duration_seconds_sql(start: str, end: str) -> str:
 def period_label_sql(month: str) -> str:
     """Period label of an archive month, e.g. JAN_2026 for 2026-01-01."""
     return f"upper(date_format({month}, 'MMM_yyyy'))"
+
+
+def micros_of_day_sql(column: str) -> str:
+    """Microseconds since midnight of a TIMESTAMP_NTZ."""
+    return f"CAST((hour({column}) * 3600 + minute({column}) * 60 + extract(SECOND FROM {column})) * 1000000 AS BIGINT)"

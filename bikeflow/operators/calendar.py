@@ -45,28 +45,3 @@ def calendar_for_trips(staged: DataFrame, months: int = 12) -> DataFrame:
     """
     last_day = staged.agg(F.max(F.to_date("started_at"))).scalar()
     return calendar_dimension(staged.sparkSession, last_day, months)
-
-
-# DuckDB text of the calendar ending on the last day with a trip start in the history.
-CALENDAR_FOR_HISTORY_SQL = """
-WITH a AS (SELECT CAST(max(CAST(started_at AS TIMESTAMP)) AS DATE) AS t FROM raw_trips),
-s AS (SELECT CAST(d AS DATE) AS date_day, t
-      FROM a, generate_series(CAST(t - INTERVAL 12 MONTH AS DATE), t, INTERVAL 1 DAY) g(d))
-SELECT date_day, CAST(year(date_day) AS INT) AS year, CAST(quarter(date_day) AS INT) AS quarter,
-       CAST(month(date_day) AS INT) AS month, CAST(extract('week' FROM date_day) AS INT) AS week_of_year,
-       CAST(day(date_day) AS INT) AS day_of_month, CAST(dayofyear(date_day) AS INT) AS day_of_year,
-       CAST(dayofweek(date_day) AS INT) AS day_of_week, strftime(date_day, '%A') AS day_name,
-       strftime(date_day, '%a') AS day_name_short, strftime(date_day, '%B') AS month_name,
-       strftime(date_day, '%b') AS month_name_short, strftime(date_day, '%Y-%m') AS year_month,
-       'Q' || CAST(quarter(date_day) AS VARCHAR) || ' ' || CAST(year(date_day) AS VARCHAR) AS year_quarter,
-       CAST(date_trunc('week', date_day) AS DATE) AS week_start_date,
-       CAST(date_trunc('month', date_day) AS DATE) AS month_start_date,
-       CAST(date_trunc('month', date_day) + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS month_end_date,
-       CAST(date_trunc('quarter', date_day) AS DATE) AS quarter_start_date,
-       CAST(date_trunc('year', date_day) AS DATE) AS year_start_date,
-       dayofweek(date_day) IN (0, 6) AS is_weekend, dayofweek(date_day) NOT IN (0, 6) AS is_weekday,
-       date_day = t AS is_today, date_day = t - INTERVAL 1 DAY AS is_yesterday,
-       date_day >= t - INTERVAL 7 DAY AND date_day < t AS is_last_7_days,
-       date_day >= t - INTERVAL 30 DAY AND date_day < t AS is_last_30_days,
-       date_day >= date_trunc('month', t) AS is_current_month, date_day >= date_trunc('year', t) AS is_current_year
-FROM s"""

@@ -8,7 +8,7 @@ from bikeflow.plans.member_loads import MemberLoad
 from bikeflow.schemas import RAW_HISTORY
 from bikeflow.session import fresh_path
 from bikeflow.sources import tables
-from bikeflow.sources.catalog import RAW, Warehouse
+from bikeflow.sources.catalog import MARTS, RAW, Warehouse
 from bikeflow.streaming import trip_streams
 
 BUCKET_SCHEMA = "key string, last_modified timestamp, size_bytes bigint, etag string, storage_class string"
@@ -38,24 +38,25 @@ def staged_trip_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _aggregate(spark: SparkSession, base: str, name: str, start) -> DataFrame:
-    root = fresh_path(spark, name)
-    trip_streams.drain(start(_raw_stream(spark, base), f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/table")
+    root = fresh_path(spark, "stream")
+    warehouse = Warehouse(spark, f"{root}/warehouse")
+    trip_streams.drain(start(_raw_stream(spark, base), warehouse, name, f"{root}/checkpoint"))
+    return warehouse.stored(name)
 
 
 def streamed_station_usage(spark: SparkSession, base: str) -> DataFrame:
     """Station usage kept by a streaming aggregation, read back when drained."""
-    return _aggregate(spark, base, "stream-usage", trip_streams.usage_stream)
+    return _aggregate(spark, base, f"{MARTS}.station_usage_stream", trip_streams.usage_stream)
 
 
 def streamed_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     """Trips per city and day kept by a streaming aggregation, read back when drained."""
-    return _aggregate(spark, base, "stream-daily", trip_streams.daily_count_stream).select("city", "date_day", "trips")
+    return _aggregate(spark, base, f"{MARTS}.daily_trips_stream", trip_streams.daily_count_stream).select("city", "date_day", "trips")
 
 
 def streamed_station_dimension(spark: SparkSession, base: str) -> DataFrame:
     """The station dimension kept by a streaming aggregation, read back when drained."""
-    return _aggregate(spark, base, "stream-dimension", trip_streams.dimension_stream)
+    return _aggregate(spark, base, f"{MARTS}.dim_stations_stream", trip_streams.dimension_stream)
 
 
 def streamed_archive_ingest(spark: SparkSession, base: str) -> DataFrame:

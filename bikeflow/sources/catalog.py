@@ -4,15 +4,20 @@ A ``Warehouse`` places every table it writes under one root folder (the
 cluster's shared storage), as an external table at an explicit location, in
 the catalog schemas ``raw``, ``staging`` and ``marts``. Writes go through
 Spark's file commit protocol, so a failed task is retried without leaving
-partial files in the table.
+partial files in the table. A table is replaced by writing the new version
+into a folder of its own and then pointing the catalog at it: a run that stops
+half-way leaves the old version as it was. Old versions stay on disk, for
+readers that still use them.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 RAW = "raw"
 STAGING = "staging"
@@ -58,6 +63,11 @@ class Warehouse:
         """
         schema = name.split(".", 1)[0]
         self.ensure_schema(schema)
+        if mode == "overwrite":
+            version = f"{self.location(name)}-{uuid.uuid4().hex[:12]}"
+            df.write.partitionBy(*partition_by).parquet(version)
+            self._point(name, version, df.schema, partition_by)
+            return self.stored(name)
         writer = df.write.mode(mode).format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -67,6 +77,31 @@ class Warehouse:
             writer.option("path", self.location(name)).saveAsTable(name)
         return self.stored(name)
 
+    def _point(self, name: str, path: str, columns: T.StructType, partition_by: tuple[str, ...]) -> None:
+        """Make the files at ``path`` the contents of table ``name``, in one step if its columns stay the same.
+
+        A partitioned table, or one with other columns, is dropped from the
+        catalog and created again; only catalog entries change.
+        """
+        if self.exists(name) and not partition_by and self.spark.catalog.getTable(name).tableType == "EXTERNAL":
+            held = self.spark.catalog.listColumns(name)
+            if [(c.name, c.dataType, c.isPartition) for c in held] == [(f.name, f.dataType.simpleString(), False) for f in columns]:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(name)
+                return
+        self.create(name, path, columns, partition_by)
+
+    def create(self, name: str, path: str, columns: T.StructType, partition_by: tuple[str, ...] = ()) -> None:
+        """Create table ``name`` over the Parquet files at ``path``, in place of an external table or view of that name."""
+        self.drop_external_table(name)
+        if self.exists(name):
+            self.spark.sql(f"DROP VIEW {name}")
+        fields = sorted((T.StructField(f.name, f.dataType) for f in columns), key=lambda f: f.name in partition_by)
+        partitions = f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by else ""
+        self.spark.sql(f"CREATE TABLE {name} ({T.StructType(fields).toDDL()}) USING parquet {partitions}LOCATION '{path}'")
+        if partition_by:
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
     def stored(self, name: str) -> DataFrame:
         """The rows of a table written here, read from its location with its declared schema.
 

@@ -7,8 +7,8 @@ can be stopped and restarted at any point without losing or repeating rows:
 * staged rows go to a file sink, whose commit log makes every micro-batch
   appear exactly once;
 * running aggregates keep their state in Spark's state store with no
-  watermark, so late rows are never dropped; each micro-batch rewrites the
-  stored result table with the complete, current aggregate (one row per
+  watermark, so late rows are never dropped; each micro-batch replaces the
+  stored result table by the complete, current aggregate (one row per
   station or per city and day, a small table);
 * archive ingest hands each micro-batch of new bucket objects to the
   member ledger, which skips members already committed.
@@ -28,6 +28,7 @@ from bikeflow.operators import station_history, stations
 from bikeflow.operators.staging import stage_history
 from bikeflow.operators.trip_stats import trips_per_city_day
 from bikeflow.plans.member_loads import MemberLoad
+from bikeflow.sources.catalog import Warehouse
 
 
 def table_stream(spark: SparkSession, folder: str, schema: T.StructType | str, name_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,10 +57,11 @@ def stage_stream(raw: DataFrame, sink_path: str, checkpoint: str) -> StreamingQu
     )
 
 
-def _rewrite_each_batch(result: DataFrame, table_path: str, checkpoint: str, finish=None) -> StreamingQuery:
+def _replace_each_batch(result: DataFrame, warehouse: Warehouse, table: str, checkpoint: str, finish=None) -> StreamingQuery:
+    """Replace ``table`` after each batch; readers see the result of one batch or the next."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(table_path)
+        warehouse.write(finish(batch) if finish else batch, table)
 
     return (
         result.writeStream.outputMode("complete")
@@ -70,21 +72,21 @@ def _rewrite_each_batch(result: DataFrame, table_path: str, checkpoint: str, fin
     )
 
 
-def usage_stream(raw: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+def usage_stream(raw: DataFrame, warehouse: Warehouse, table: str, checkpoint: str) -> StreamingQuery:
     """Keep per-station usage counts and activity span current in a stored table."""
     usage = stations.station_usage(stations.station_appearances(stage_history(raw), carry=()))
-    return _rewrite_each_batch(usage, table_path, checkpoint)
+    return _replace_each_batch(usage, warehouse, table, checkpoint)
 
 
-def daily_count_stream(raw: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+def daily_count_stream(raw: DataFrame, warehouse: Warehouse, table: str, checkpoint: str) -> StreamingQuery:
     """Keep trips per city and start date current; late rows update their own day."""
-    return _rewrite_each_batch(trips_per_city_day(stage_history(raw, keep=("city",))), table_path, checkpoint)
+    return _replace_each_batch(trips_per_city_day(stage_history(raw, keep=("city",))), warehouse, table, checkpoint)
 
 
-def dimension_stream(raw: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+def dimension_stream(raw: DataFrame, warehouse: Warehouse, table: str, checkpoint: str) -> StreamingQuery:
     """Keep the station dimension current: state holds every station, named or not."""
     state = station_history.dimension_state(stations.station_appearances(stage_history(raw), carry=()))
-    return _rewrite_each_batch(state, table_path, checkpoint, station_history.dimension_from_state)
+    return _replace_each_batch(state, warehouse, table, checkpoint, station_history.dimension_from_state)
 
 
 def archive_ingest_stream(

@@ -1,13 +1,13 @@
-"""The trailing calendar against fixed dates and DuckDB's own date functions."""
+"""The trailing calendar against fixed dates and Python's own calendar."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-import duckdb
 import pytest
 
 from bikeflow.operators.calendar import calendar_dimension
+from bikeflow.plans.trip_models import calendar_of_history
 
 D = dt.date
 
@@ -34,26 +34,25 @@ def test_calendar_shape(spark, case):
     assert flags == [1, 1, 7, 30, t.day_of_month, t.day_of_year]
 
 
-CALENDAR_SQL = """
-WITH s AS (SELECT CAST(d AS DATE) AS date_day, DATE '{as_of}' AS t
-           FROM generate_series(DATE '{as_of}' - INTERVAL 12 MONTH, DATE '{as_of}', INTERVAL 1 DAY) g(d))
-SELECT date_day, CAST(year(date_day) AS INT), CAST(quarter(date_day) AS INT), CAST(month(date_day) AS INT),
-       CAST(extract('week' FROM date_day) AS INT), CAST(day(date_day) AS INT), CAST(dayofyear(date_day) AS INT),
-       CAST(dayofweek(date_day) AS INT), strftime(date_day, '%A'), strftime(date_day, '%a'), strftime(date_day, '%B'),
-       strftime(date_day, '%b'), strftime(date_day, '%Y-%m'),
-       'Q' || CAST(quarter(date_day) AS VARCHAR) || ' ' || CAST(year(date_day) AS VARCHAR),
-       CAST(date_trunc('week', date_day) AS DATE), CAST(date_trunc('month', date_day) AS DATE),
-       CAST(date_trunc('month', date_day) + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE),
-       CAST(date_trunc('quarter', date_day) AS DATE), CAST(date_trunc('year', date_day) AS DATE),
-       dayofweek(date_day) IN (0, 6), dayofweek(date_day) NOT IN (0, 6),
-       date_day = t, date_day = t - INTERVAL 1 DAY,
-       date_day >= t - INTERVAL 7 DAY AND date_day < t, date_day >= t - INTERVAL 30 DAY AND date_day < t,
-       date_day >= date_trunc('month', t), date_day >= date_trunc('year', t)
-FROM s ORDER BY date_day"""
-
-
-@pytest.mark.parametrize("as_of", [c[0] for c in CASES])
-def test_calendar_matches_duckdb(spark, as_of):
-    got = [tuple(r) for r in calendar_dimension(spark, as_of).collect()]
-    expected = [tuple(r) for r in duckdb.sql(CALENDAR_SQL.format(as_of=as_of)).fetchall()]
-    assert got == expected
+def calendar_row(day: D, today: D) -> tuple:
+    """The calendar columns of a day, by Python's own calendar."""
+    back, quarter = (today - day).days, (day.month + 2) // 3
+    month_start, next_month = day.replace(day=1), (day.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    parts = (day.year, quarter, day.month, day.isocalendar().week, day.day, day.timetuple().tm_yday, day.isoweekday() % 7)
+    names = (f"{day:%A}", f"{day:%a}", f"{day:%B}", f"{day:%b}", f"{day:%Y-%m}", f"Q{quarter} {day.year}")
+    starts = (day - dt.timedelta(days=day.weekday()), month_start, next_month - dt.timedelta(days=1), D(day.year, 3 * quarter - 2, 1), D(day.year, 1, 1))
+    weekend = day.weekday() > 4
+    recent = (back == 0, back == 1, 0 < back <= 7, 0 < back <= 30, (day.year, day.month) == (today.year, today.month), day.year == today.year)
+    return (day, *parts, *names, *starts, weekend, not weekend, *recent)
+
+
+@pytest.mark.parametrize("case", CASES, ids=lambda c: c[0])
+def test_every_column_of_every_day(spark, case):
+    today, first = D.fromisoformat(case[0]), case[2]
+    expected = [calendar_row(first + dt.timedelta(days=i), today) for i in range(case[1])]
+    assert [tuple(r) for r in calendar_dimension(spark, case[0]).collect()] == expected
+
+
+def test_calendar_of_the_history_ends_with_its_last_start(spark, small_dir):
+    last = max(r["started_at"] for r in spark.read.parquet(f"{small_dir}/raw_trips.parquet").select("started_at").collect() if r["started_at"])
+    assert calendar_of_history(spark, small_dir).agg({"date_day": "max"}).first()[0] == D.fromisoformat(last[:10])

@@ -32,41 +32,47 @@ def raw_arrow(small_dir):
     return pq.read_table(f"{small_dir}/raw_trips.parquet")
 
 
-def _run_in_two_arrivals(spark, raw_arrow, tmp_path, start):
-    folder, table, checkpoint = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+def _run_in_two_arrivals(spark, raw_arrow, tmp_path, start, *target):
+    folder, checkpoint = str(tmp_path / "in"), str(tmp_path / "cp")
     half = raw_arrow.num_rows // 2
     _arrive(raw_arrow.slice(0, half), folder, 2)
 
     def stream():
         return trip_streams.table_stream(spark, folder, RAW_HISTORY, "*.parquet", max_files_per_trigger=1)
 
-    trip_streams.drain(start(stream(), table, checkpoint))
+    trip_streams.drain(start(stream(), *target, checkpoint))
     _arrive(raw_arrow.slice(half), folder, 2, first_part=2)
-    trip_streams.drain(start(stream(), table, checkpoint))
-    trip_streams.drain(start(stream(), table, checkpoint))
-    return spark.read.parquet(table)
+    trip_streams.drain(start(stream(), *target, checkpoint))
+    trip_streams.drain(start(stream(), *target, checkpoint))
+
+
+def _table_of_two_arrivals(spark, raw_arrow, tmp_path, start):
+    warehouse, name = Warehouse(spark, str(tmp_path / "wh")), f"marts.{start.__name__}_test"
+    _run_in_two_arrivals(spark, raw_arrow, tmp_path, start, warehouse, name)
+    return spark.table(name)
 
 
 def test_staged_stream(spark, small_dir, raw_arrow, tmp_path):
-    got = _run_in_two_arrivals(spark, raw_arrow, tmp_path, trip_streams.stage_stream)
+    _run_in_two_arrivals(spark, raw_arrow, tmp_path, trip_streams.stage_stream, str(tmp_path / "out"))
+    got = spark.read.parquet(str(tmp_path / "out"))
     expected = stage_history(tables.raw_trips(spark, small_dir))
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
 
 
 def test_usage_stream(spark, small_dir, raw_arrow, tmp_path):
-    got = _run_in_two_arrivals(spark, raw_arrow, tmp_path, trip_streams.usage_stream)
+    got = _table_of_two_arrivals(spark, raw_arrow, tmp_path, trip_streams.usage_stream)
     expected = stations.station_usage(stations.station_appearances(stage_history(tables.raw_trips(spark, small_dir))))
     assert sorted(got.collect()) == sorted(expected.collect())
 
 
 def test_daily_count_stream(spark, small_dir, raw_arrow, tmp_path):
-    got = _run_in_two_arrivals(spark, raw_arrow, tmp_path, trip_streams.daily_count_stream)
+    got = _table_of_two_arrivals(spark, raw_arrow, tmp_path, trip_streams.daily_count_stream)
     expected = trips_per_city_day(stage_history(tables.raw_trips(spark, small_dir), keep=("city",)))
     assert sorted(got.collect()) == sorted(expected.collect())
 
 
 def test_dimension_stream(spark, small_dir, raw_arrow, tmp_path):
-    got = _run_in_two_arrivals(spark, raw_arrow, tmp_path, trip_streams.dimension_stream)
+    got = _table_of_two_arrivals(spark, raw_arrow, tmp_path, trip_streams.dimension_stream)
     expected = stations.station_dimension(stations.station_appearances(stage_history(tables.raw_trips(spark, small_dir))))
     assert sorted(got.collect()) == sorted(expected.collect())
 
