@@ -28,9 +28,11 @@ from bikeflow.llm.storage import stored
 from bikeflow.llm.words import text_slices
 
 #: Parts of texts whose alignments a task remembers at most before it starts afresh.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 #: Parts that are encoded at once.
 AT_ONCE = 1 << 12
+#: Documents whose links are looked up at once.
+ROWS_AT_ONCE = 256
 SPACE_MARK = "▁"
 
 _part_end = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
@@ -205,15 +207,16 @@ def _with_counts(aligned: DataFrame, size_b: int) -> DataFrame:
     np.maximum.at(most, links % size_b, uses)
     table = aligned.sparkSession.sparkContext.broadcast((links, uses, uses == most[links % size_b]))
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("n_links long, n_best long, count_sum long")
+    def weigh(own: pa.Array) -> pa.Array:
         links, uses, best = table.value
-        for batch in batches:
-            own = batch["links"]
-            ends = own.offsets.to_numpy()
-            at = np.searchsorted(links, own.flatten().to_numpy())
-            totals = [np.concatenate([[0], np.cumsum(values[at], dtype=np.int64)]) for values in (best, uses)]
-            sums = [pa.array(np.diff(total[ends - ends[0]])) for total in totals]
-            columns = [*(batch[c] for c in ("doc_id", "n_a", "n_b")), pa.array(np.diff(ends).astype(np.int64)), *sums, batch["alignment"]]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_links", "n_best", "count_sum", "alignment"])
-
-    return aligned.mapInArrow(weigh, "doc_id long, n_a long, n_b long, n_links long, n_best long, count_sum long, alignment string")
+        sums = []
+        for part in [own.slice(row, ROWS_AT_ONCE) for row in range(0, len(own), ROWS_AT_ONCE)]:
+            ends = part.offsets.to_numpy() - part.offsets[0].as_py()
+            at = np.searchsorted(links, part.flatten().to_numpy())
+            totals = [np.concatenate([[0], np.cumsum(values[at], dtype=np.int64)])[ends] for values in (best, uses)]
+            sums.append(np.diff([ends, *totals]))
+        columns = np.concatenate([np.zeros((3, 0), np.int64), *sums], axis=1)
+        return pa.StructArray.from_arrays([pa.array(column, pa.int64()) for column in columns], ["n_links", "n_best", "count_sum"])
+
+    return aligned.withColumn("weight", weigh("links")).select("doc_id", "n_a", "n_b", "weight.*", "alignment")
