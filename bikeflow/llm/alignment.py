@@ -34,6 +34,8 @@ AT_ONCE = 1 << 12
 #: Documents whose links are looked up at once.
 ROWS_AT_ONCE = 256
 SPACE_MARK = "▁"
+#: A link is the number of a pair of ids; all pairs of two vocabularies must fit.
+LINK = np.dtype(np.int32)
 
 _part_end = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
 
@@ -68,6 +70,8 @@ class TokenizerPair:
         model = sentencepiece.SentencePieceProcessor(model_file=self.b_file)
         if any(SPACE_MARK in model.id_to_piece(i).lstrip(SPACE_MARK) for i in range(model.get_piece_size())):
             raise ValueError(f"{self.b_file}: a piece reaches across a space")
+        if model.get_piece_size() * self.a.get_vocab_size() > np.iinfo(LINK).max:
+            raise ValueError("the vocabularies are too large together")
         return model
 
     @cached_property
@@ -120,7 +124,7 @@ class TokenizerPair:
         written[np.arange(len(a_ids)) + np.append(0, b_last + 1)[a_group]] = a_ids + a_closes * len(self.a_sizes)
         written[np.arange(len(b_ids)) + a_last[b_group] + 1] = b_ids + b_closes * len(self.b_sizes) + 2 * len(self.a_sizes)
         decimals = [self.decimals[i] for i in written.tolist()]
-        links = a_ids[a_last] * len(self.b_sizes) + b_ids[b_last]
+        links = (a_ids[a_last] * len(self.b_sizes) + b_ids[b_last]).astype(LINK)
 
         ends = np.cumsum([len(part.encode()) + 1 for part in parts])
         cuts = [np.append(0, np.searchsorted(own, ends, side="right")).tolist() for own in (a_ends, b_ends, a_ends[a_last])]
@@ -142,7 +146,15 @@ def refined_ends(coarse: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.where(alone, coarse, base + total)
 
 
-ALIGNED = "doc_id long, n_a long, n_b long, alignment string, links array<long>"
+def _joined(parts: list[Part]) -> tuple[int, int, str, bytes]:
+    """The alignment of a text from those of its parts."""
+    if not parts:
+        return 0, 0, "", b""
+    n_a, n_b, texts, links = zip(*parts, strict=True)
+    return sum(n_a), sum(n_b), ";".join(texts), b"".join(links)
+
+
+ALIGNED = "doc_id long, n_a long, n_b long, alignment string, links array<int>"
 
 
 def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
@@ -177,16 +189,15 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
                 new = list(new.difference(open_))
                 for some in [new[i : i + AT_ONCE] for i in range(0, len(new), AT_ONCE)] + [[part] for part in open_]:
                     known.update(zip(some, pair.value.align(some), strict=True))
-                found = [[known[part] for part in parts] for parts in split]
-                found = [[] if None in parts else parts for parts in found]
-                links = [b"".join([p.links for p in parts]) for parts in found]
-                ends = np.cumsum([0, *map(len, links)]) // 8
+                found = [list(map(known.__getitem__, parts)) for parts in split]
+                n_a, n_b, alignments, links = zip(*(_joined([] if None in parts else parts) for parts in found), strict=True)
+                ends = np.cumsum([0, *map(len, links)]) // LINK.itemsize
                 columns = [
                     batch["doc_id"].slice(row, len(found)),
-                    pa.array([sum([p.n_a for p in parts]) for parts in found], pa.int64()),
-                    pa.array([sum([p.n_b for p in parts]) for parts in found], pa.int64()),
-                    pa.array([";".join([p.text for p in parts]) for parts in found], pa.string()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(links), dtype=np.int64))),
+                    pa.array(n_a, pa.int64()),
+                    pa.array(n_b, pa.int64()),
+                    pa.array(alignments, pa.string()),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(links), dtype=LINK))),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "alignment", "links"])
 
@@ -202,7 +213,7 @@ def _with_counts(aligned: DataFrame, size_b: int) -> DataFrame:
     vocabularies, however large the corpus, and their counts fit every task.
     """
     counts = aligned.select(F.explode("links").alias("link")).groupBy("link").count().orderBy("link").toPandas()
-    links, uses = counts["link"].to_numpy(np.int64), counts["count"].to_numpy(np.int64)
+    links, uses = counts["link"].to_numpy(LINK), counts["count"].to_numpy(np.int64)
     most = np.zeros(size_b, dtype=np.int64)
     np.maximum.at(most, links % size_b, uses)
     table = aligned.sparkSession.sparkContext.broadcast((links, uses, uses == most[links % size_b]))

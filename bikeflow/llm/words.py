@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MULTIPLIER = 0x9E3779B97F4A7C15
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 
 _powers = {}
