@@ -134,8 +134,10 @@ def train_language_models(labelled: DataFrame, texts_per_language: int = 2000):
     counted = drawn.where("not calibrates").mapInArrow(count, "language long, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n")).toArrow()
     models = LanguageModels(languages, *(counted[c].to_numpy() for c in ("language", "gram", "n")))
     context = labelled.sparkSession.sparkContext
-    predicted = language_of(context.broadcast(models), "text")
+    uncalibrated = context.broadcast(models)
+    predicted = language_of(uncalibrated, "text")
     checks = drawn.where("calibrates").select("lang", predicted.alias("p")).select("lang", "p.cross_entropy", "p.n_chars").where("cross_entropy is not null").toPandas()
+    uncalibrated.unpersist()
     for i, language in enumerate(languages):
         own = checks[checks["lang"] == language]
         if len(own) > 1:
