@@ -30,7 +30,7 @@ from bikeflow.llm.words import text_slices
 #: Parts of texts whose alignments a task remembers at most before it starts afresh.
 REMEMBERED = 1 << 17
 #: Parts that are encoded at once.
-AT_ONCE = 1 << 12
+AT_ONCE = 1 << 14
 #: Documents whose links are looked up at once.
 ROWS_AT_ONCE = 256
 SPACE_MARK = "▁"
