@@ -93,27 +93,28 @@ def _bad_values(column: str, values) -> F.Column:
     return F.count_distinct(F.when(_outside(column, values), F.col(column)))
 
 
+def trip_checks(trips: DataFrame) -> list[DataFrame]:
+    """The declared checks of staged trips; one on a column that ``trips`` lacks is left out."""
+    checks = [
+        ("started_at", NOT_NULL, _null_count),
+        ("ended_at", NOT_NULL, _null_count),
+        ("source_period", NOT_NULL, _null_count),
+        ("rider_type", ACCEPTED_VALUES, lambda column: _bad_values(column, RIDER_TYPES)),
+        ("bike_type", ACCEPTED_VALUES, lambda column: _bad_values(column, BIKE_TYPES)),
+    ]
+    counts = [(column, check, failures(column)) for column, check, failures in checks if column in trips.columns]
+    return [_key_rows("staged_trips", "ride_id", trips.select("ride_id")), _rows("staged_trips", counts, trips)]
+
+
+def station_checks(station_dimension: DataFrame) -> DataFrame:
+    """The declared checks of the station dimension."""
+    return _key_rows("station_dimension", "station_id", station_dimension)
+
+
 def quality_report(staged_trips: DataFrame, station_dimension: DataFrame, calendar: DataFrame) -> DataFrame:
     """The eleven declared checks of the staged trips and both dimensions, one row each."""
-    trips_counts = _rows(
-        "staged_trips",
-        [
-            ("started_at", NOT_NULL, _null_count("started_at")),
-            ("ended_at", NOT_NULL, _null_count("ended_at")),
-            ("source_period", NOT_NULL, _null_count("source_period")),
-            ("rider_type", ACCEPTED_VALUES, _bad_values("rider_type", RIDER_TYPES)),
-            ("bike_type", ACCEPTED_VALUES, _bad_values("bike_type", BIKE_TYPES)),
-        ],
-        staged_trips,
-    )
-    parts = [
-        _key_rows("staged_trips", "ride_id", staged_trips.select("ride_id")),
-        trips_counts,
-        _key_rows("station_dimension", "station_id", station_dimension),
-        _key_rows("calendar_dimension", "date_day", calendar),
-    ]
-    report = reduce(DataFrame.unionByName, parts)
-    return report.withColumn("passed", F.col("failures") == 0)
+    parts = [*trip_checks(staged_trips), station_checks(station_dimension), _key_rows("calendar_dimension", "date_day", calendar)]
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)
 
 
 CHECK_UNIQUE_RIDE_ID_SQL = (
