@@ -6,6 +6,9 @@ from those found a few are kept by robust pruning, which passes over a
 candidate that a kept neighbour is much closer to. The edges left lead into
 all directions, so a beam search from one entry point reaches the best vectors
 in a few steps. Every query searches every shard.
+
+Vectors of very unequal length go to different shards: one that is thousands of
+times longer would leave no precision to tell the others apart.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -26,12 +29,16 @@ QUERY_BLOCK = 512
 DEGREE = 32
 BEAM = 128
 RELAX = 1.2
+#: The longest vector of a shard is at most 2 ** LENGTH_BITS times as long as the shortest.
+LENGTH_BITS = 4
 
 
 class Graph:
     """A robust-pruned graph over the rows of ``vectors``."""
 
     def __init__(self, vectors: np.ndarray):
+        # The scale changes no order of inner products, but squares of single precision overflow soon.
+        vectors = vectors / np.abs(vectors).max()
         # One more dimension gives all vectors the same norm; the nearest is then the one with the largest inner product.
         square = np.einsum("ij,ij->i", vectors, vectors)
         self.points = np.column_stack([vectors, np.sqrt(np.maximum(square.max() - square, 0))]).astype(np.float32)
@@ -119,28 +126,33 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     """
     vectors, queries = _usable(vectors), _usable(queries)
     rank = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    points = stored(vectors.withColumn("rank", rank).where(F.col("rank") <= k + 1).groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "points")
-    shards = points.count() // SHARD_SIZE + 1
+    points = vectors.withColumn("rank", rank).where(F.col("rank") <= k + 1).groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+    points = stored(points.select(F.size("embedding").alias("size"), _length_class().alias("length"), "embedding", "ids"), "points")
+    sizes = stored(points.groupBy("size", "length").agg((F.count("*") / SHARD_SIZE + 1).cast("long").alias("parts")), "shard_sizes")
+    shards = sizes.agg(F.sum("parts")).first()[0] or 1
     blocks = queries.count() // QUERY_BLOCK + 1
 
     def build(table: pa.Table) -> pa.Table:
         given = _matrix(table["embedding"])
         graph = pickle.dumps((Graph(given), given, table["ids"].to_pylist()))
-        return pa.table({"size": table["size"][:1], "shard": table["shard"][:1], "graph": pa.array([graph], pa.binary())})
+        return pa.table({"size": table["size"][:1], "length": table["length"][:1], "part": table["part"][:1], "graph": pa.array([graph], pa.binary())})
 
-    sharded = points.select(F.size("embedding").alias("size"), F.pmod(F.xxhash64("embedding"), F.lit(shards)).alias("shard"), "embedding", "ids")
+    sharded = points.join(sizes, ["size", "length"]).select("size", "length", F.pmod(F.xxhash64("embedding"), "parts").alias("part"), "embedding", "ids")
     # Shards are few and small in bytes, but each is long work; a given number of partitions keeps them apart.
-    sharded = sharded.repartition(int(2 * shards), "size", "shard")
-    graphs = stored(sharded.groupBy("size", "shard").applyInArrow(build, "size int, shard long, graph binary"), "graphs")
+    shard = ["size", "length", "part"]
+    sharded = sharded.repartition(int(2 * shards), *shard)
+    graphs = stored(sharded.groupBy(*shard).applyInArrow(build, "size int, length long, part long, graph binary"), "graphs")
     packed = queries.groupBy(F.size("embedding").alias("size"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
-    searches = packed.select("size", F.explode(F.expr(f"sequence(0L, {shards - 1}L)")).alias("shard"), "queries").join(graphs, ["size", "shard"])
+    every_shard = sizes.select("size", "length", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    searches = packed.join(every_shard, "size").join(graphs, shard)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for asked, stored_graph in zip(batch["queries"], batch["graph"], strict=True):
                 graph, given, ids = pickle.loads(stored_graph.as_py())
                 own, wanted = asked.values.field("vec_id").to_pylist(), _matrix(asked.values.field("embedding"))
-                found = graph.search(np.column_stack([wanted, np.zeros(len(wanted))]).astype(np.float32))[0]
+                scaled = wanted / np.abs(wanted).max(axis=1, keepdims=True)
+                found = graph.search(np.column_stack([scaled, np.zeros(len(wanted))]).astype(np.float32))[0]
                 results = []
                 for query, vector, near in zip(own, wanted, found, strict=True):
                     near = near[near >= 0]
@@ -160,6 +172,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)).distinct()
 
 
+def _length_class() -> Column:
+    """Which power of 2 ** LENGTH_BITS the length of ``embedding`` is nearest to; squares can't overflow."""
+    largest = F.array_max(F.transform("embedding", F.abs))
+    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + (x / largest) * (x / largest))
+    return F.round((F.log2(largest) + F.log2(square) / 2) / LENGTH_BITS).cast("long")
+
+
 def _matrix(embeddings: pa.Array) -> np.ndarray:
     if isinstance(embeddings, pa.ChunkedArray):
         embeddings = embeddings.combine_chunks()

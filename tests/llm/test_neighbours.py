@@ -36,3 +36,17 @@ def test_copies_odd_vectors_and_few_rows(spark):
     got = neighbours.nearest_neighbours(table, table.where("vec_id in (0, 20, 60, 61, 65)"), 5).collect()
     assert sorted((r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in got) == [(q, n + 1, i, 5.0) for q, own in ((0, [1, 2, 3, 4, 5]), (20, [0, 1, 2, 3, 4])) for n, i in enumerate(own)]
     assert neighbours.nearest_neighbours(table.limit(0), table, 5).count() == neighbours.nearest_neighbours(table, table.limit(0), 5).count() == 0
+
+
+def test_recall_beside_very_long_and_very_short_vectors(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(1500, 24))
+    vectors[7] *= 1e4
+    vectors[8] *= 1e20
+    vectors[9] *= 1e-300
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0 or vec_id in (7, 8, 9)"), 10).collect()
+    queries = {r["query_id"] for r in got}
+    hits = sum(len({r["vec_id"] for r in got if r["query_id"] == query} & set(direct(rows, query, 10))) for query in queries)
+    assert len(queries) == 78 and len(got) == 780 and hits / len(got) > 0.95
