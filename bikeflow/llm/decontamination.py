@@ -12,6 +12,7 @@ windows that hold enough of them, and these are compared in full.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bikeflow.llm.words import Alphabet, text_slices, words_of
+from bikeflow.llm.words import Alphabet, range_hashes, text_slices, words_of
 
 #: Most characters of benchmark text compared in one pass over the documents.
 PASS_CHARS = 16 << 20
@@ -47,9 +48,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     item that match: ``doc_id``, ``item_id``, ``similarity``, and where the
     best window stands, ``start_word`` and ``n_words``.
 
-    Null or empty texts match nothing, nor does an item with fewer words than
-    one run, which is too short to tell a copy from chance. The benchmark is
-    sent to the executors in parts of bounded size, each with its own pass
+    Null or empty texts match nothing. An item with fewer words than one run
+    matches where exactly these words follow each other, with similarity 1; this may
+    be chance, so look at ``n_words`` before acting on it. The benchmark is sent to the executors in parts of bounded size, each with its own pass
     over the documents.
     """
     items = benchmark.select("item_id", "text").where("text is not null")
@@ -87,12 +88,18 @@ class Index:
     def __init__(self, items: pa.Table, words: int, similarity: float):
         self.words, self.least = words, similarity
         self.items = []
+        #: Ids of the items shorter than one run, by their number of words and the hash of these.
+        self.short = defaultdict(dict)
         for at, texts in text_slices(items["text"]):
             read = _read(texts)
             grams, begins = read.grams(words)
             for row in range(len(texts)):
                 own = np.unique(grams[begins[row] : begins[row + 1]])
-                if len(own):
+                size = int(read.first[row + 1] - read.first[row])
+                if 0 < size < words:
+                    whole = int(range_hashes(read.hashes, read.first[row : row + 1], read.first[row + 1 : row + 2])[0])
+                    self.short[size].setdefault(whole, []).append(items["item_id"][at + row].as_py())
+                elif size:
                     self.items.append((items["item_id"][at + row].as_py(), int(begins[row + 1] - begins[row]), own))
         self.shingles, counts = np.unique(np.concatenate([own for *_, own in self.items] or [np.zeros(0, np.uint64)]), return_counts=True)
         self.rare = 1 + np.log(max(1, len(self.items)))
@@ -113,9 +120,12 @@ class Index:
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
         """Row, item, similarity, first word and length of each window similar enough to an item."""
+        read = _read(texts)
+        for size, items in self.short.items():
+            yield from self._whole_items(*read.grams(size), size, items)
         if not self.items:
             return
-        grams, begins = _read(texts).grams(self.words)
+        grams, begins = read.grams(self.words)
         hits = np.flatnonzero(self.filter[grams >> np.uint64(64 - FILTER_BITS)])
         at = np.minimum(np.searchsorted(self.shingles, grams[hits]), len(self.shingles) - 1)
         known = self.shingles[at] == grams[hits]
@@ -132,6 +142,15 @@ class Index:
                     if alike >= self.least - ROUNDING:
                         yield int(row), item_id, alike, int(start), size + self.words - 1
 
+    def _whole_items(self, grams: np.ndarray, begins: np.ndarray, size: int, items: dict[int, list]) -> Iterator[tuple[int, int, float, int, int]]:
+        """The first place in each text of every item of ``size`` words."""
+        places = np.flatnonzero(np.isin(grams, np.array(list(items), dtype=np.uint64)))
+        rows = np.searchsorted(begins, places, side="right") - 1
+        _, first = np.unique(np.stack([rows.astype(np.uint64), grams[places]]), axis=1, return_index=True)
+        for row, place in zip(rows[first].tolist(), places[first].tolist(), strict=True):
+            for item_id in items[int(grams[place])]:
+                yield row, item_id, 1.0, place - int(begins[row]), size
+
     def _starts(self, places: np.ndarray, found: np.ndarray, size: int, shingles: np.ndarray, end: int) -> np.ndarray:
         """Where windows of ``size`` shingles begin that may hold enough of the item's weight."""
         common = np.isin(found, np.searchsorted(self.shingles, shingles))

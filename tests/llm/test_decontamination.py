@@ -67,6 +67,14 @@ def test_words_of_any_script(spark):
     assert sorted((r["doc_id"], r["item_id"], r["similarity"]) for r in got.collect()) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)]
 
 
+def test_short_items_match_word_for_word(spark):
+    items = [(1, "Paris"), (2, "the Eiffel tower"), (3, "The Eiffel Tower!"), (4, "the Eiffel"), (5, "..."), (6, "one two three four"), (7, "one two three four five")]
+    docs = [(1, "In Paris, the Eiffel Tower. Paris: the eiffel tower"), (2, "The Eiffel\ntower of Blackpool"), (3, "tower the"), (4, None), (5, "eiffel"), (6, "zero one two three four five")]
+    got = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    expected = [(1, 1, 1, 1), (1, 2, 2, 3), (1, 3, 2, 3), (1, 4, 2, 2), (2, 2, 0, 3), (2, 3, 0, 3), (2, 4, 0, 2), (6, 6, 1, 4), (6, 7, 1, 5)]
+    assert sorted((r["doc_id"], r["item_id"], r["start_word"], r["n_words"]) for r in got.collect()) == expected
+
+
 def test_empty_tables_and_repeated_rows(spark):
     item = "one two three four five six seven"
     docs = spark.createDataFrame([(1, f"so {item} then", 5), (1, f"so {item} then", 5), (None, item, 6)], "doc_id long, text string, item_id long")
