@@ -3,7 +3,8 @@
 Each member's uncompressed bytes sit in one row of the member table. Spark's
 CSV reader cannot parse a binary column, so members are decoded with
 ``mapInArrow``: every task streams its members through PyArrow's CSV reader
-block by block and hands trip rows back to the JVM as Arrow batches. Nothing
+block by block and hands trip rows back to the JVM as Arrow batches. The text
+is decoded a piece at a time, so a large member is never copied whole. Nothing
 passes through the driver, a member is the unit of parallelism, and trip
 data crosses from Python to the JVM once.
 
@@ -28,14 +29,17 @@ from pyspark.sql import DataFrame
 
 from bikeflow.schemas import COORDINATE_COLUMNS, DECODED_MEMBER_ROWS, NULL_TOKENS, RAW_HISTORY, TRIP_COLUMNS
 
+#: Bytes of a member that are decoded at a time.
+PIECE_BYTES = 1 << 20
 UTF_8 = "utf-8"
 ISO_8859_1 = "iso-8859-1"
 
 
-def _member_decoder(encoding: str, columns: tuple, coordinates: tuple, null_tokens: tuple, block_size: int, first: int | None):
+def _member_decoder(encoding: str, columns: tuple, coordinates: tuple, null_tokens: tuple, block_size: int, first: int | None, piece: int):
     """Build the per-partition function; it is self-contained so executors need only PyArrow."""
 
     def decode(batches):
+        import codecs
         import io
         import re
 
@@ -55,29 +59,51 @@ def _member_decoder(encoding: str, columns: tuple, coordinates: tuple, null_toke
             quoted_strings_can_be_null=True,
         )
 
-        def utf8_bytes(raw: bytes, where: str) -> bytes:
-            if raw.startswith(bom):
-                raw = raw[len(bom):]
-            if encoding == "utf-8":
+        def texts(raw: memoryview, where: str, lone_cr: str | None = None):
+            """The text in pieces, none of which ends between CR and LF; the last line gets its line break."""
+            decoder, held = codecs.getincrementaldecoder(encoding)(), ""
+            for at in range(0, len(raw), piece):
+                last = at + piece >= len(raw)
                 try:
-                    raw.decode("utf-8")
+                    text = held + decoder.decode(raw[at : at + piece], last)
                 except UnicodeDecodeError as err:
-                    raise ValueError(f"{where}: not valid UTF-8 ({err})") from None
-            else:
-                raw = raw.decode(encoding).encode("utf-8")
-            if raw and not raw.endswith(b"\n"):
-                raw += b"\n"
-            return raw
-
-        def header_of(data: bytes) -> set:
-            line = data[: data.index(b"\n") + 1]
+                    raise ValueError(f"{where}: not valid UTF-8 ({err.reason} after byte {at})") from None
+                held = "\r" if text.endswith("\r") and not last else ""
+                text = text[: len(text) - len(held)]
+                if last and not text.endswith("\n"):
+                    text += "\n"
+                yield re.sub(r"\r(?!\n)", lone_cr, text) if lone_cr else text
+
+        class Utf8File(io.RawIOBase):
+            """Pieces of text as a file for the parser."""
+
+            def __init__(self, pieces):
+                self.pieces, self.rest = pieces, memoryview(b"")
+
+            def readable(self):
+                return True
+
+            def readinto(self, buffer):
+                while not self.rest:
+                    text = next(self.pieces, None)
+                    if text is None:
+                        return 0
+                    self.rest = memoryview(text.encode())
+                n = min(len(buffer), len(self.rest))
+                buffer[:n], self.rest = self.rest[:n], self.rest[n:]
+                return n
+
+        def header_of(pieces) -> set:
+            line = io.BufferedReader(Utf8File(pieces)).readline()
             return set(pacsv.read_csv(io.BytesIO(line), read_options=pacsv.ReadOptions(use_threads=False), parse_options=parse_options).column_names)
 
-        def stand_in(data: bytes) -> str | None:
-            """A private-use character that ``data`` lacks, if it has a CR that ends no line; the parser would break lines there."""
-            if data.count(b"\r") == data.count(b"\r\n"):
+        def stand_in(raw: memoryview, where: str) -> str | None:
+            """A private-use character that the text lacks, if it has a CR that ends no line; the parser would break lines there."""
+            # All of the text is read, so invalid bytes are found before any row is returned.
+            if not sum(text.count("\r") - text.count("\r\n") for text in texts(raw, where)):
                 return None
-            return next(c for c in map(chr, range(0xE000, 0xF900)) if c.encode() not in data)
+            held = {c for text in texts(raw, where) for c in re.findall("[\ue000-\uf8ff]", text)}
+            return next(c for c in map(chr, range(0xE000, 0xF900)) if c not in held)
 
         for batch in batches:
             contents = batch.column("content")
@@ -85,19 +111,19 @@ def _member_decoder(encoding: str, columns: tuple, coordinates: tuple, null_toke
                 key = batch.column("object_key")[i].as_py()
                 index = batch.column("member_index")[i].as_py()
                 where = f"member {index} of {key}"
-                data = utf8_bytes(contents[i].as_py(), where)
-                if not data:
+                raw = memoryview(contents[i].as_buffer())
+                if raw[: len(bom)] == bom:
+                    raw = raw[len(bom) :]
+                if not raw:
                     raise ValueError(f"{where}: empty member has no header")
-                lone_cr = stand_in(data)
-                if lone_cr:
-                    data = re.sub(rb"\r(?!\n)", lone_cr.encode(), data)
-                header = header_of(data)
+                lone_cr = stand_in(raw, where)
+                header = header_of(texts(raw, where, lone_cr))
                 missing = [c for c in columns if c not in header]
                 if missing:
                     raise ValueError(f"{where}: header lacks columns {missing}")
                 try:
                     reader = pacsv.open_csv(
-                        io.BytesIO(data),
+                        io.BufferedReader(Utf8File(texts(raw, where, lone_cr))),
                         read_options=read_options,
                         parse_options=parse_options,
                         convert_options=convert_options,
@@ -146,7 +172,7 @@ def decode_members(members: DataFrame, encoding: str = ISO_8859_1, block_size: i
         members["month"].cast("timestamp_ntz").alias("month"),
         "city",
     )
-    decoder = _member_decoder(encoding, TRIP_COLUMNS, COORDINATE_COLUMNS, NULL_TOKENS, block_size, first)
+    decoder = _member_decoder(encoding, TRIP_COLUMNS, COORDINATE_COLUMNS, NULL_TOKENS, block_size, first, PIECE_BYTES)
     return source.mapInArrow(decoder, DECODED_MEMBER_ROWS)
 
 

@@ -6,8 +6,10 @@ All member contents below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 import uuid
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from bikeflow.operators import archives
 from bikeflow.plans import loads
 from bikeflow.plans.member_loads import STORED_ROWS, MemberLoad, incremental_history_load, resume_history_load
 from bikeflow.schemas import TRIP_COLUMNS
+from bikeflow.sources import csv_members
 from bikeflow.sources.catalog import Warehouse
 from bikeflow.sources.csv_members import ISO_8859_1, UTF_8, decode_members
 
@@ -195,3 +198,25 @@ def test_loading_an_empty_window_publishes_an_empty_table(spark, warehouse):
     members = spark.createDataFrame([], "object_key string, member_index int, member_name string, member_modified timestamp_ntz, content binary")
     assert resume_history_load(warehouse, "raw.nothing", objects, members).count() == 0
     assert spark.table("raw.nothing").count() == 0
+
+
+def test_pieces_may_end_anywhere(spark, monkeypatch):
+    """Made-up trips decoded a few bytes at a time: line breaks and characters of several bytes are cut."""
+    content = (HEADER + "\r\n" + "".join(trip(f"r\r{i}", name="Café\ue000 €" + "x" * i) + "\r\n" for i in range(9))).encode()
+    one = spark.createDataFrame([("k.zip", 0, content)], "object_key string, member_index int, content binary").select(
+        "*", F.lit(None).cast("timestamp_ntz").alias("month"), F.lit("NYC").alias("city")
+    )
+    monkeypatch.setattr(csv_members, "PIECE_BYTES", 5)
+    assert [(r.ride_id, r.start_station_name) for r in decode_members(one, UTF_8).collect()] == [(f"r\r{i}", "Café\ue000 €" + "x" * i) for i in range(9)]
+
+
+def test_a_large_member_is_not_copied_whole():
+    content = (HEADER + "\n" + (trip("r1") + "\n") * 200_000).encode()
+    batch = pa.RecordBatch.from_pydict({"object_key": ["k.zip"], "member_index": [0], "content": [content], "month": [None], "city": ["NYC"]})
+    decode = csv_members._member_decoder(ISO_8859_1, csv_members.TRIP_COLUMNS, csv_members.COORDINATE_COLUMNS, csv_members.NULL_TOKENS, 1 << 16, None, 1 << 16)
+    tracemalloc.start()
+    try:
+        assert sum(rows.num_rows for rows in decode([batch])) == 200_000
+        assert tracemalloc.get_traced_memory()[1] < len(content) / 2
+    finally:
+        tracemalloc.stop()
