@@ -111,7 +111,7 @@ def _member_decoder(encoding: str, columns: tuple, coordinates: tuple, null_toke
                 key = batch.column("object_key")[i].as_py()
                 index = batch.column("member_index")[i].as_py()
                 where = f"member {index} of {key}"
-                raw = memoryview(contents[i].as_buffer())
+                raw = memoryview(contents[i].as_buffer()).cast("B")
                 if raw[: len(bom)] == bom:
                     raw = raw[len(bom) :]
                 if not raw:
