@@ -103,6 +103,14 @@ def test_name_history_runs_across_days(spark):
     ]
 
 
+def test_name_history_keeps_its_partitions_apart(spark, capsys):
+    """Repetitive names compress so well that merged partitions would take far more memory than their size tells."""
+    import datetime as dt
+
+    station_history.station_name_history(_appearances(spark, [("s", "n", dt.datetime(2026, 4, 1), "start")])).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_identity_groups_chain_links(spark):
     import datetime as dt
 
