@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bikeflow.functions.trip_times import micros_of_day_sql
 from bikeflow.operators.staging import STAGED_HISTORY_CTE_SQL
 from bikeflow.operators.stations import APPEARANCES_CTE_SQL
+from bikeflow.session import spread
 
 DAY_MICROS = 86_400_000_000
 
@@ -29,12 +30,8 @@ def hourly_balances(changes: DataFrame, keys: tuple[str, ...], *others: Column)
     further aggregates over the moments of the hour.
     """
     hour = [*keys, "date_day", "hour"]
-    moments = (
-        changes.select(*keys, F.to_date("at").alias("date_day"), F.hour("at").alias("hour"), "at", "change")
-        .repartition(*hour)
-        .groupBy(*hour, "at")
-        .agg(F.sum("change").alias("change"))
-    )
+    timed = changes.select(*keys, F.to_date("at").alias("date_day"), F.hour("at").alias("hour"), "at", "change")
+    moments = spread(timed, *hour).groupBy(*hour, "at").agg(F.sum("change").alias("change"))
     balance = F.sum("change").over(Window.partitionBy(*hour).orderBy("at"))
     return (
         moments.withColumn("balance", balance)

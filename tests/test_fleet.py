@@ -9,9 +9,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bikeflow.functions.geo import EARTH_RADIUS_M
-from bikeflow.operators.balances import bikes_in_use, station_stock_need
+from bikeflow.operators.balances import bikes_in_use, hourly_balances, station_stock_need
 from bikeflow.operators.nearest_station import nearest_stations
 from bikeflow.operators.rebalancing import cheapest_moves, rebalancing_plan
 from bikeflow.operators.trip_facts import with_version_in_force
@@ -51,6 +52,15 @@ def test_version_in_force(spark):
     assert sorted((r["ride"], r["version"]) for r in got.collect()) == [(1, None), (2, 1), (3, 1), (3, 1), (4, 1), (5, 3), (6, 3), (7, None), (8, None), (9, None), (10, None)]
 
 
+def partitions_with_rows(frame) -> int:
+    return frame.select(F.spark_partition_id()).distinct().count()
+
+
+def test_hours_are_summed_in_separate_partitions(spark):
+    changes = spark.range(200).selectExpr("concat('c', id) AS city", "timestamp_ntz'2026-04-02 08:00:00' + make_dt_interval(0, id) AS at", "1 AS change")
+    assert partitions_with_rows(hourly_balances(changes, ("city",))) == 8
+
+
 def metres(a, b):
     (lat1, lng1), (lat2, lng2) = (map(math.radians, p) for p in (a, b))
     half = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lng2 - lng1) / 2) ** 2
