@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bikeflow.operators.staging import STAGED_HISTORY_CTE_SQL
 from bikeflow.operators.station_history import STATION_NAME_HISTORY_SQL
+from bikeflow.session import spread
 
 FACT_COLUMNS = (
     "ride_id",
@@ -56,7 +57,7 @@ def with_version_in_force(trips: DataFrame, versions: DataFrame, station: str, t
     events = keyed.select("*", F.lit(True).alias("_trip"), unknown.alias("_unknown")).unionByName(changes.unionByName(inherited), allowMissingColumns=True)
     # Without a frame, the window takes in all rows of the same moment.
     so_far = Window.partitionBy(*place, "_unknown").orderBy("_at")
-    return events.withColumn(name, F.max("_version").over(so_far)).where("_trip").select(*trips.columns, name)
+    return spread(events, *place, "_unknown").withColumn(name, F.max("_version").over(so_far)).where("_trip").select(*trips.columns, name)
 
 
 def trip_facts(staged: DataFrame, versions: DataFrame) -> DataFrame:

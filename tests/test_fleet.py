@@ -56,6 +56,13 @@ def partitions_with_rows(frame) -> int:
     return frame.select(F.spark_partition_id()).distinct().count()
 
 
+def test_versions_are_looked_up_in_separate_partitions(spark):
+    trips = spark.range(200).selectExpr("id", "concat('s', id) AS station", "timestamp_ntz'2026-04-02 08:00:00' AS time")
+    versions = trips.selectExpr("station AS station_id", "1 AS version", "timestamp_ntz'2026-04-01 08:00:00' AS valid_from")
+    found = with_version_in_force(trips, versions, "station", "time", "version")
+    assert found.where("version = 1").count() == 200 and partitions_with_rows(found) == 8
+
+
 def test_hours_are_summed_in_separate_partitions(spark):
     changes = spark.range(200).selectExpr("concat('c', id) AS city", "timestamp_ntz'2026-04-02 08:00:00' + make_dt_interval(0, id) AS at", "1 AS change")
     assert partitions_with_rows(hourly_balances(changes, ("city",))) == 8
