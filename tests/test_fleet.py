@@ -68,6 +68,12 @@ def test_hours_are_summed_in_separate_partitions(spark):
     assert partitions_with_rows(hourly_balances(changes, ("city",))) == 8
 
 
+def test_stock_need_keeps_its_partitions_apart(spark, capsys):
+    appearances = spark.createDataFrame([("a", "start", at("01 08:00"))], "station_id string, role string, observed_at timestamp_ntz")
+    station_stock_need(appearances).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def metres(a, b):
     (lat1, lng1), (lat2, lng2) = (map(math.radians, p) for p in (a, b))
     half = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lng2 - lng1) / 2) ** 2
