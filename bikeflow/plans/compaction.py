@@ -9,6 +9,7 @@ Old files stay on disk for readers that still use them.
 from __future__ import annotations
 
 import uuid
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row
@@ -54,12 +55,15 @@ def _rewrite(warehouse: Warehouse, table: str, keys: list[str], crowded: list[Ro
     """Write the rows of some partitions into few files and point the catalog at these, one partition after the other."""
     spark = warehouse.spark
     # Files of up to twice the least size: as they are counted in whole numbers, there can't be too many.
-    wanted = [(*part[: len(keys)], max(1, part["bytes"] // (2 * file_bytes))) for part in crowded]
+    counts = [max(1, part["bytes"] // (2 * file_bytes)) for part in crowded]
+    wanted = [(*part[: len(keys)], n, before) for part, n, before in zip(crowded, counts, accumulate(counts, initial=0))]
     rows = spark.table(table)
-    chosen = F.broadcast(spark.createDataFrame(wanted, rows.select(*keys).schema.add("n_files", "long")).withColumnsRenamed({key: f"chosen_{key}" for key in keys}))
+    schema = rows.select(*keys).schema.add("n_files", "long").add("files_before", "long")
+    chosen = F.broadcast(spark.createDataFrame(wanted, schema).withColumnsRenamed({key: f"chosen_{key}" for key in keys}))
     same = [F.col(key).eqNullSafe(F.col(f"chosen_{key}")) for key in keys]
-    file = F.pmod(F.xxhash64(*rows.columns), F.col("n_files"))
-    dealt = rows.join(chosen, same).repartition(sum(n for *_, n in wanted), *keys, file)
+    # Every file has a task of its own.
+    file = F.col("files_before") + F.pmod(F.xxhash64(*rows.columns), F.col("n_files"))
+    dealt = rows.join(chosen, same).repartitionById(sum(counts), file.cast("int"))
     path = f"{warehouse.location(table)}-{uuid.uuid4().hex[:12]}"
     dealt.select(*rows.columns).write.partitionBy(*keys).parquet(path)
     for part in crowded:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from unittest.mock import ANY
 
 import pytest
@@ -48,6 +49,14 @@ def test_compaction_keeps_rows_and_uncrowded_partitions(warehouse):
     assert files(warehouse) == held
 
 
+def test_every_compacted_file_has_a_task_of_its_own(warehouse):
+    frame = warehouse.spark.range(240).selectExpr("id AS ride", "timestamp_ntz'2026-04-01 00:00:00' AS month", "concat('city ', id % 12) AS city")
+    warehouse.write(frame.repartition(4), TABLE, partition_by=("month", "city"))
+    compaction.compact(warehouse, TABLE)
+    # A file's name begins with the number of the task that wrote it.
+    assert len({re.search(r"/(part-\d+)-", file)[1] for file in files(warehouse)}) == 12
+
+
 def test_table_stays_whole_when_compaction_stops(warehouse, monkeypatch):
     before = in_small_files(warehouse)
     switched = []
