@@ -8,7 +8,7 @@ from bikeflow.operators import balances, nearest_station, rebalancing, stations
 from bikeflow.operators.staging import stage_history
 from bikeflow.operators.station_history import station_name_history
 from bikeflow.operators.trip_facts import trip_facts
-from bikeflow.session import fresh_path
+from bikeflow.session import fresh_path, spread
 from bikeflow.sources import tables
 from bikeflow.sources.catalog import MARTS, Warehouse
 
@@ -16,9 +16,18 @@ FACT_TABLE = f"{MARTS}.fct_trips"
 VERSION_TABLE = f"{MARTS}.dim_station_versions"
 
 
+def rows_once(raw: DataFrame) -> DataFrame:
+    """Each different row once.
+
+    Rows are dealt out by their text before they are compared. Otherwise every
+    task that reads trips would first hold all different ones of its file part.
+    """
+    return spread(raw, *(name for name, kind in raw.dtypes if kind == "string")).distinct()
+
+
 def _once(spark: SparkSession, base: str) -> DataFrame:
     """The staged history, keeping the city, with rows that were loaded repeatedly taken once."""
-    return stage_history(tables.raw_trips(spark, base).distinct(), keep=("city",))
+    return stage_history(rows_once(tables.raw_trips(spark, base)), keep=("city",))
 
 
 def build_trip_facts(warehouse: Warehouse, raw: DataFrame) -> DataFrame:

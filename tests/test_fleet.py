@@ -16,6 +16,7 @@ from bikeflow.operators.balances import bikes_in_use, hourly_balances, station_s
 from bikeflow.operators.nearest_station import nearest_stations
 from bikeflow.operators.rebalancing import cheapest_moves, rebalancing_plan
 from bikeflow.operators.trip_facts import with_version_in_force
+from bikeflow.plans.fleet_jobs import rows_once
 
 
 def at(text: str) -> dt.datetime:
@@ -74,6 +75,12 @@ def test_stock_need_keeps_its_partitions_apart(spark, capsys):
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
 
 
+def test_repeated_rows_are_dropped_in_separate_partitions(spark):
+    rows = spark.range(200).selectExpr("concat('r', id) AS ride_id", "nullif(id, 7) / 2 AS start_lat", "CAST(NULL AS STRING) AS city")
+    once = rows_once(rows.union(rows))
+    assert once.count() == 200 and once.exceptAll(rows).count() == 0 and partitions_with_rows(once) == 8
+
+
 def metres(a, b):
     (lat1, lng1), (lat2, lng2) = (map(math.radians, p) for p in (a, b))
     half = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lng2 - lng1) / 2) ** 2
