@@ -12,7 +12,7 @@ from bikeflow.schemas import RAW_HISTORY, TRIP_COLUMNS
 from bikeflow.sources import tables
 from bikeflow.sources.catalog import RAW, Warehouse
 from bikeflow.sources.csv_members import ISO_8859_1, UTF_8, decode_members, member_trip_rows
-from bikeflow.sources.zip_archives import list_archives, list_members, read_members
+from bikeflow.sources.zip_archives import list_archives, list_members, spread_members
 from bikeflow.session import fresh_path
 
 SNAPSHOT_TABLE = f"{RAW}.trips_snapshot"
@@ -126,11 +126,11 @@ def history_load_with_restart(spark: SparkSession, base: str) -> DataFrame:
 
 
 def archive_members_from_storage(spark: SparkSession, listing: DataFrame, archive_rows: list) -> DataFrame:
-    """Member rows (with content) of the given archives, read from their ZIP files."""
+    """The CSV members of the given archives, with the paths of their ZIP files."""
     keys = [r["key"] for r in archive_rows]
     chosen = listing.where(F.col("key").isin(keys))
     members = list_members(chosen).where(is_csv_member(F.col("member_name")))
-    return read_members(members)
+    return spread_members(members)
 
 
 def load_history_from_storage(warehouse: Warehouse, root: str, mode: str = "errorifexists", months: int = 12, table: str = HISTORY_TABLE) -> DataFrame:

@@ -4,7 +4,8 @@ Each member's uncompressed bytes sit in one row of the member table. Spark's
 CSV reader cannot parse a binary column, so members are decoded with
 ``mapInArrow``: every task streams its members through PyArrow's CSV reader
 block by block and hands trip rows back to the JVM as Arrow batches. The text
-is decoded a piece at a time, so a large member is never copied whole. Nothing
+is decoded a piece at a time, so a large member is never copied whole. Members
+of ZIP files in storage are read the same way, straight from the file. Nothing
 passes through the driver, a member is the unit of parallelism, and trip
 data crosses from Python to the JVM once.
 
@@ -28,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from bikeflow.schemas import COORDINATE_COLUMNS, DECODED_MEMBER_ROWS, NULL_TOKENS, RAW_HISTORY, TRIP_COLUMNS
+from bikeflow.sources.zip_archives import member_opener
 
 #: Bytes of a member that are decoded at a time.
 PIECE_BYTES = 1 << 20
@@ -35,11 +37,15 @@ UTF_8 = "utf-8"
 ISO_8859_1 = "iso-8859-1"
 
 
-def _member_decoder(encoding: str, columns: tuple, coordinates: tuple, null_tokens: tuple, block_size: int, first: int | None, piece: int):
-    """Build the per-partition function; it is self-contained so executors need only PyArrow."""
+def _member_decoder(encoding: str, columns: tuple, coordinates: tuple, null_tokens: tuple, block_size: int, first: int | None, piece: int, open_member=None):
+    """Build the per-partition function; it is self-contained so executors need only PyArrow.
+
+    ``open_member`` opens the member of a row of the batch as a binary file; by default it is in ``content``.
+    """
 
     def decode(batches):
         import codecs
+        import functools
         import io
         import re
 
@@ -59,19 +65,36 @@ def _member_decoder(encoding: str, columns: tuple, coordinates: tuple, null_toke
             quoted_strings_can_be_null=True,
         )
 
-        def texts(raw: memoryview, where: str, lone_cr: str | None = None):
+        def held_in_row(batch, i: int):
+            return pa.BufferReader(batch.column("content")[i].as_buffer())
+
+        def pieces_of(opened):
+            """The bytes of a member, piece by piece, without a byte-order mark."""
+            with opened() as member:
+                start = member.read(len(bom))
+                data = b"" if start == bom else start
+                data += member.read(max(0, piece - len(data)))
+                while data:
+                    yield data
+                    data = member.read(piece)
+
+        def texts(opened, where: str, lone_cr: str | None = None):
             """The text in pieces, none of which ends between CR and LF; the last line gets its line break."""
-            decoder, held = codecs.getincrementaldecoder(encoding)(), ""
-            for at in range(0, len(raw), piece):
-                last = at + piece >= len(raw)
+            decoder, held, at = codecs.getincrementaldecoder(encoding)(), "", 0
+            pieces = pieces_of(opened)
+            following = next(pieces, b"")
+            while following:
+                data, following = following, next(pieces, b"")
+                last = not following
                 try:
-                    text = held + decoder.decode(raw[at : at + piece], last)
+                    text = held + decoder.decode(data, last)
                 except UnicodeDecodeError as err:
                     raise ValueError(f"{where}: not valid UTF-8 ({err.reason} after byte {at})") from None
                 held = "\r" if text.endswith("\r") and not last else ""
                 text = text[: len(text) - len(held)]
                 if last and not text.endswith("\n"):
                     text += "\n"
+                at += len(data)
                 yield re.sub(r"\r(?!\n)", lone_cr, text) if lone_cr else text
 
         class Utf8File(io.RawIOBase):
@@ -97,33 +120,30 @@ def _member_decoder(encoding: str, columns: tuple, coordinates: tuple, null_toke
             line = io.BufferedReader(Utf8File(pieces)).readline()
             return set(pacsv.read_csv(io.BytesIO(line), read_options=pacsv.ReadOptions(use_threads=False), parse_options=parse_options).column_names)
 
-        def stand_in(raw: memoryview, where: str) -> str | None:
+        def stand_in(opened, where: str) -> str | None:
             """A private-use character that the text lacks, if it has a CR that ends no line; the parser would break lines there."""
             # All of the text is read, so invalid bytes are found before any row is returned.
-            if not sum(text.count("\r") - text.count("\r\n") for text in texts(raw, where)):
+            if not sum(text.count("\r") - text.count("\r\n") for text in texts(opened, where)):
                 return None
-            held = {c for text in texts(raw, where) for c in re.findall("[\ue000-\uf8ff]", text)}
+            held = {c for text in texts(opened, where) for c in re.findall("[\ue000-\uf8ff]", text)}
             return next(c for c in map(chr, range(0xE000, 0xF900)) if c not in held)
 
         for batch in batches:
-            contents = batch.column("content")
             for i in range(batch.num_rows):
                 key = batch.column("object_key")[i].as_py()
                 index = batch.column("member_index")[i].as_py()
                 where = f"member {index} of {key}"
-                raw = memoryview(contents[i].as_buffer()).cast("B")
-                if raw[: len(bom)] == bom:
-                    raw = raw[len(bom) :]
-                if not raw:
+                opened = functools.partial(open_member or held_in_row, batch, i)
+                if next(pieces_of(opened), None) is None:
                     raise ValueError(f"{where}: empty member has no header")
-                lone_cr = stand_in(raw, where)
-                header = header_of(texts(raw, where, lone_cr))
+                lone_cr = stand_in(opened, where)
+                header = header_of(texts(opened, where, lone_cr))
                 missing = [c for c in columns if c not in header]
                 if missing:
                     raise ValueError(f"{where}: header lacks columns {missing}")
                 try:
                     reader = pacsv.open_csv(
-                        io.BufferedReader(Utf8File(texts(raw, where, lone_cr))),
+                        io.BufferedReader(Utf8File(texts(opened, where, lone_cr))),
                         read_options=read_options,
                         parse_options=parse_options,
                         convert_options=convert_options,
@@ -161,18 +181,19 @@ def _member_decoder(encoding: str, columns: tuple, coordinates: tuple, null_toke
 def decode_members(members: DataFrame, encoding: str = ISO_8859_1, block_size: int = 1 << 22, first: int | None = None) -> DataFrame:
     """Trip rows of every member, with object_key, member_index and 1-based record_number.
 
-    ``members`` needs object_key, member_index, content, month
-    (TIMESTAMP_NTZ) and city. Records keep their order within a member. With
+    ``members`` needs object_key, member_index, month (TIMESTAMP_NTZ), city and
+    either content or the path of the member's ZIP file. Records keep their order within a member. With
     ``first``, each member is parsed only as far as its first so many records.
     """
+    in_rows = "content" in members.columns
     source = members.select(
         "object_key",
         "member_index",
-        "content",
+        "content" if in_rows else "path",
         members["month"].cast("timestamp_ntz").alias("month"),
         "city",
     )
-    decoder = _member_decoder(encoding, TRIP_COLUMNS, COORDINATE_COLUMNS, NULL_TOKENS, block_size, first, PIECE_BYTES)
+    decoder = _member_decoder(encoding, TRIP_COLUMNS, COORDINATE_COLUMNS, NULL_TOKENS, block_size, first, PIECE_BYTES, None if in_rows else member_opener())
     return source.mapInArrow(decoder, DECODED_MEMBER_ROWS)
 
 

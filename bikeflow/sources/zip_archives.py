@@ -5,11 +5,12 @@ modification times only; file contents are not read by the listing). Each
 chosen archive's directory is then read in its own task, giving one row per
 member; the member list is repartitioned so members are read in parallel,
 each task seeking to its member inside the archive. Only member names cross
-the shuffle; member bytes go straight from storage into the decoder.
+the shuffle; member bytes go straight from storage into the decoder, a piece
+at a time.
 
-The result has the layout of the member table (object_key, member_index,
-member_name, member_modified, content), so every downstream operator works on
-archives in storage and on a member table alike.
+The member list has the layout of the member table (object_key, member_index,
+member_name, member_modified) with the archive's path in place of the content,
+and the decoder takes either.
 """
 
 from __future__ import annotations
@@ -39,8 +40,6 @@ MEMBER_LIST = T.StructType(
     ]
 )
 
-MEMBERS = T.StructType(MEMBER_LIST.fields[:4] + [T.StructField("content", T.BinaryType())])
-
 
 def _qualified(root: str) -> str:
     root = root.rstrip("/")
@@ -136,42 +135,25 @@ def list_members(archives: DataFrame) -> DataFrame:
     return archives.select("key", "path").mapInArrow(_directory_reader(), MEMBER_LIST)
 
 
-def _member_reader():
+def member_opener():
+    """A function opening the ZIP member that a row of a member list names, to be read from start to end."""
     open_path = _opener()
 
-    def read(batches):
+    def open_member(batch, i: int):
+        import contextlib
         import zipfile
 
-        import pyarrow as pa
+        @contextlib.contextmanager
+        def opened():
+            with open_path(batch.column("path")[i].as_py()) as handle, zipfile.ZipFile(handle) as archive:
+                with archive.open(archive.infolist()[batch.column("member_index")[i].as_py()]) as member:
+                    yield member
 
-        for batch in batches:
-            columns = {name: batch.column(name).to_pylist() for name in ("object_key", "member_index", "member_name", "member_modified", "path")}
-            for i in range(batch.num_rows):
-                with open_path(columns["path"][i]) as handle, zipfile.ZipFile(handle) as archive:
-                    content = archive.read(archive.infolist()[columns["member_index"][i]])
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "object_key": [columns["object_key"][i]],
-                        "member_index": [columns["member_index"][i]],
-                        "member_name": [columns["member_name"][i]],
-                        "member_modified": [columns["member_modified"][i]],
-                        "content": [content],
-                    },
-                    schema=pa.schema(
-                        [
-                            ("object_key", pa.string()),
-                            ("member_index", pa.int32()),
-                            ("member_name", pa.string()),
-                            ("member_modified", pa.timestamp("us")),
-                            ("content", pa.binary()),
-                        ]
-                    ),
-                )
+        return opened()
 
-    return read
+    return open_member
 
 
-def read_members(members: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Member bytes for each listed member, read in parallel after spreading the member list."""
-    spread = members.repartition(partitions or members.sparkSession.sparkContext.defaultParallelism, "object_key", "member_index")
-    return spread.mapInArrow(_member_reader(), MEMBERS)
+def spread_members(members: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The member list dealt out so that its members are read in parallel."""
+    return members.repartition(partitions or members.sparkSession.sparkContext.defaultParallelism, "object_key", "member_index")

@@ -5,14 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import os
 import time
+import tracemalloc
 import zipfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from bikeflow.plans import loads
+from bikeflow.sources import csv_members
 from bikeflow.sources.catalog import Warehouse
-from bikeflow.sources.zip_archives import list_archives, list_members, storage_locator
-from tests.test_member_loads import LISTING, MEMBERS
+from bikeflow.sources.zip_archives import list_archives, list_members, member_opener, storage_locator
+from tests.test_member_loads import HEADER, LISTING, MEMBERS, trip
 
 
 def _write_bucket(root):
@@ -67,6 +70,23 @@ def test_history_from_files_equals_history_from_member_table(spark, tmp_path):
     assert from_files.count() == 8
 
 
+def test_a_large_member_is_read_piece_by_piece(tmp_path):
+    """Made-up trips in a ZIP file: less than half of the member is held at a time."""
+    content = (HEADER + "\n" + (trip("r1") + "\n") * 200_000).encode()
+    path = str(tmp_path / "202604-trips.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("readme.txt", "x")
+        archive.writestr("trips.csv", content)
+    batch = pa.RecordBatch.from_pydict({"object_key": ["k.zip"], "member_index": [1], "path": [f"file:{path}"], "month": [None], "city": ["NYC"]})
+    decode = csv_members._member_decoder(csv_members.ISO_8859_1, csv_members.TRIP_COLUMNS, csv_members.COORDINATE_COLUMNS, csv_members.NULL_TOKENS, 1 << 16, None, 1 << 16, member_opener())
+    tracemalloc.start()
+    try:
+        assert sum(rows.num_rows for rows in decode([batch])) == 200_000
+        assert tracemalloc.get_traced_memory()[1] < len(content) / 2
+    finally:
+        tracemalloc.stop()
+
+
 def test_bucket_paths_as_spark_lists_them_are_understood():
     # The region in the path saves asking the bucket for it.
     fs, path = storage_locator()("s3a://bucket/tripdata/202604-trips.zip?region=us-east-1")
