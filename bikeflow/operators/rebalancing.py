@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bikeflow.functions.geo import EARTH_RADIUS_M, haversine_m
+from bikeflow.session import spread
 
 if TYPE_CHECKING:
     import numpy as np
@@ -27,6 +28,7 @@ def cheapest_moves(cost: np.ndarray, give: np.ndarray, take: np.ndarray) -> np.n
     import numpy as np
 
     moved = np.zeros(cost.shape, dtype=np.int64)
+    senders = [set() for _ in take]
     left, room = give.copy(), take.copy()
     row_price, column_price = np.zeros(len(give)), np.zeros(len(take))
     for source in range(len(give)):
@@ -34,19 +36,27 @@ def cheapest_moves(cost: np.ndarray, give: np.ndarray, take: np.ndarray) -> np.n
             reach = cost[source] - row_price[source] - column_price
             via_row = np.full(len(take), source)
             settled = np.zeros(len(take), dtype=bool)
+            # What is still to be settled, and what a shorter way must stay below: nothing does for settled columns.
+            ahead, bound = reach.copy(), reach.copy()
             row_reach, via_column = np.full(len(give), np.inf), np.full(len(give), -1)
             row_reach[source] = 0
+            reached_rows = {source}
             while True:
-                column = int(np.argmin(np.where(settled, np.inf, reach)))
+                column = int(ahead.argmin())
                 settled[column] = True
                 if room[column]:
                     break
+                ahead[column], bound[column] = np.inf, -np.inf
                 # Units that fill the column could make room by going elsewhere.
-                for row in np.flatnonzero((moved[:, column] > 0) & np.isinf(row_reach)):
+                for row in senders[column] - reached_rows:
+                    reached_rows.add(row)
                     row_reach[row], via_column[row] = reach[column], column
-                    onward = reach[column] + cost[row] - row_price[row] - column_price
-                    nearer = ~settled & (onward < reach)
-                    reach[nearer], via_row[nearer] = onward[nearer], row
+                    onward = cost[row] - column_price
+                    onward += reach[column] - row_price[row]
+                    nearer = (onward < bound).nonzero()[0]
+                    if len(nearer):
+                        reach[nearer] = ahead[nearer] = bound[nearer] = onward[nearer]
+                        via_row[nearer] = row
             end = reach[column]
             reached = np.isfinite(row_reach)
             row_price[reached] += end - row_reach[reached]
@@ -62,8 +72,11 @@ def cheapest_moves(cost: np.ndarray, give: np.ndarray, take: np.ndarray) -> np.n
             units = min(left[source], room[column], *(moved[row, back] for row, _, back in path[:-1]))
             for row, to, back in path:
                 moved[row, to] += units
+                senders[to].add(row)
                 if row != source:
                     moved[row, back] -= units
+                    if not moved[row, back]:
+                        senders[back].discard(row)
             left[source] -= units
             room[column] -= units
     return moved
@@ -100,6 +113,8 @@ def rebalancing_plan(stock: DataFrame, latest: DataFrame) -> DataFrame:
     lat, lng = F.col("latitude"), F.col("longitude")
     placed = latest.where(lat.isNotNull() & lng.isNotNull() & ~F.isnan(lat) & ~F.isnan(lng) & ~((lat == 0) & (lng == 0)))
     uneven = stock.where("net_inflow <> 0").join(placed.select("station_id", "latitude", "longitude"), "station_id")
-    moves = uneven.select("date_day", "station_id", "net_inflow", "latitude", "longitude").groupBy("date_day").applyInPandas(plan_one_day, MOVES)
+    # Planning takes long for few bytes, so dates are dealt out by number, not by size.
+    dates = spread(uneven.select("date_day", "station_id", "net_inflow", "latitude", "longitude"), "date_day")
+    moves = dates.groupBy("date_day").applyInPandas(plan_one_day, MOVES)
     distance = haversine_m(F.col("from_lat"), F.col("from_lng"), F.col("to_lat"), F.col("to_lng"))
     return moves.select("date_day", "from_station_id", "to_station_id", "bikes", distance.alias("distance_m"))

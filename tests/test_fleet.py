@@ -131,3 +131,10 @@ def test_moves_stay_within_what_stations_have(spark):
             assert sum(r["bikes"] for r in moves if r["from_station_id"] == s) <= max(n, 0)
             assert sum(r["bikes"] for r in moves if r["to_station_id"] == s) <= max(-n, 0)
     assert all(r["bikes"] > 0 for r in plan) and len({tuple(r)[:3] for r in plan}) == len(plan)
+
+
+def test_dates_are_planned_in_separate_partitions(spark):
+    latest = spark.createDataFrame([("a", 40.7, -74.0), ("b", 40.8, -74.0)], "station_id string, latitude double, longitude double")
+    stock = spark.range(100).selectExpr("date_add(date'2026-01-01', CAST(id AS INT)) AS date_day", "inline(array(named_struct('station_id', 'a', 'net_inflow', 2L), named_struct('station_id', 'b', 'net_inflow', -1L)))")
+    plan = rebalancing_plan(stock, latest)
+    assert plan.count() == 100 and partitions_with_rows(plan) == 8
