@@ -12,7 +12,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from bikeflow.llm import alignment
-from bikeflow.llm.alignment import align_tokens
+from bikeflow.llm.alignment import TokenizerPair, align_tokens
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
@@ -72,5 +72,21 @@ def test_equals_whole_texts_compared_by_byte(spark, tokenizers, monkeypatch):
     assert sorted(map(tuple, align_tokens(table, *FILES).collect())) == expected(tokenizers, docs)
 
 
+def test_ids_alone_tell_where_tokens_end(tokenizers):
+    class IdsOnly:
+        """A model that gives ids but no spans, which take longer than the ids."""
+
+        def __getattr__(self, name):
+            return getattr(tokenizers[2], name)
+
+        def encode(self, text):
+            return tokenizers[2].encode(text)
+
+    pair = TokenizerPair(*FILES)
+    pair.b = IdsOnly()
+    parts = ["same", "🧿🧿", "中文", "don't"]
+    assert all((part.n_a, part.n_b) == tuple(map(len, encode(tokenizers, text)[:2])) for part, text in zip(pair.align(parts), parts, strict=True))
+
+
 def test_empty_table(spark):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *FILES).count() == 0
